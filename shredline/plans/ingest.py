@@ -45,6 +45,7 @@ class IngestResult:
     checkpoints: DataFrame
     admitted: DataFrame
     written_order: list[str] = field(default_factory=list)
+    store: TableStore | None = None
 
 
 def message_rejects(docs: DataFrame) -> DataFrame:
@@ -66,7 +67,9 @@ def admit(docs: DataFrame, spec: MappingSpec, checkpoints: DataFrame, rule: str
     usable = docs.where(F.col("stage").isNull())
     wc = G.with_candidates(usable, spec)
     if rule == NEWER_ONLY:
-        first = G.first_candidates(wc)
+        # The narrow rank-1 table is materialised: the two-level running maximum
+        # reads it twice, and re-deriving candidates there would double the plan.
+        first = materialize(G.first_candidates(wc))
         return G.admit_newer(first, checkpoints).withColumnRenamed("table_name", "admitted_by")
     cands = materialize(G.gate_candidates(wc))
     return G.admit_fallthrough(cands, checkpoints, spec, materialize=materialize if materialize_passes else None)
@@ -121,28 +124,27 @@ def ingest_batch(
     own = docs.where(F.col("routed_type") == document_type).join(admitted.select("seq"), "seq", "left_semi")
     adm_docs = materialize(own.select("seq", "doc", "event_ts"))
 
-    rejects = [message_rejects(docs)]
+    rejects = [store.write(message_rejects(docs), "rejects/_messages", version)]
     after: dict[str, DataFrame] = {}
     order = []
     for t in tables_spec:
         rows = S.drop_empty_rows(S.shred_table(adm_docs, t), t)
-        validated = T.validate(rows, t).persist()
-        rejects.append(schema_rejects(validated))
+        validated = materialize(T.validate(rows, t))
         ok = T.passing(validated)
         parents = {**before, **after}
         valid, orphans = T.check_references(ok, spec, t, parents)
-        rejects.append(reference_rejects(orphans, t.parent_table))
         merged = T.merge_upsert(before[t.name], valid, t)
         after[t.name] = store.write(merged, t.name, version)
-        validated.unpersist()
+        table_rejects = schema_rejects(validated).unionByName(reference_rejects(orphans, t.parent_table))
+        rejects.append(store.write(table_rejects, f"rejects/{t.name}", version))
         order.append(t.name)
 
-    rej = store.write(reduce(DataFrame.unionByName, rejects), "rejects", version)
+    rej = reduce(DataFrame.unionByName, rejects)
     if stop_after_tables:
-        return IngestResult(version, after, rej, checkpoints, admitted, order)
+        return IngestResult(version, after, rej, checkpoints, admitted, order, store)
     cps = store.write(G.checkpoint_advance(checkpoints, admitted.select("entity_name", "event_ts")), "checkpoints", version)
     store.commit(version)
-    return IngestResult(version, after, rej, cps, admitted, order)
+    return IngestResult(version, after, rej, cps, admitted, order, store)
 
 
 def seq_batches(messages: DataFrame, n: int) -> DataFrame:

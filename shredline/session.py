@@ -71,7 +71,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: computes ``df`` once into the shared folder and cuts its
-    lineage, so later stages neither recompute it nor depend on lost executors."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Computes ``df`` once into a Parquet table in the shared folder and reads it
+    back. This cuts lineage (later stages neither recompute nor re-plan it) and,
+    unlike a cache, survives the loss of the executors that computed it."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/shredline-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
