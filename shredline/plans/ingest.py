@@ -124,12 +124,15 @@ def ingest_batch(
     own = docs.where(F.col("routed_type") == document_type).join(admitted.select("seq"), "seq", "left_semi")
     adm_docs = materialize(own.select("seq", "doc", "event_ts"))
 
+    store.write(admitted, "admitted", version)
     rejects = [store.write(message_rejects(docs), "rejects/_messages", version)]
     after: dict[str, DataFrame] = {}
     order = []
+    shredded = []
     for t in tables_spec:
         rows = S.drop_empty_rows(S.shred_table(adm_docs, t), t)
         validated = materialize(T.validate(rows, t))
+        shredded.append(validated.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows"))
         ok = T.passing(validated)
         parents = {**before, **after}
         valid, orphans = T.check_references(ok, spec, t, parents)
@@ -140,6 +143,7 @@ def ingest_batch(
         order.append(t.name)
 
     rej = reduce(DataFrame.unionByName, rejects)
+    store.write(reduce(DataFrame.unionByName, shredded), "shredded_rows", version)
     if stop_after_tables:
         return IngestResult(version, after, rej, checkpoints, admitted, order, store)
     cps = store.write(G.checkpoint_advance(checkpoints, admitted.select("entity_name", "event_ts")), "checkpoints", version)

@@ -43,6 +43,19 @@ class TableStore:
             f"{self.root}/{COMMITS}"
         )
 
+    def committed(self) -> list[int]:
+        """All committed batch versions, ascending."""
+        try:
+            c = self.spark.read.parquet(f"{self.root}/{COMMITS}")
+        except AnalysisException:
+            return []
+        return sorted({int(r["version"]) for r in c.distinct().limit(1_000_000).collect()})
+
+    def read_all(self, table: str, versions: list[int]) -> DataFrame | None:
+        """Union of one table's snapshots at several versions (e.g. per-batch outputs)."""
+        paths = [self.path(table, v) for v in versions]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def last_committed(self, before: int | None = None) -> int | None:
         """Newest committed batch (below ``before`` when given), or None."""
         try:
