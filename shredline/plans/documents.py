@@ -15,6 +15,17 @@ from shredline.plans import common as C
 from shredline.plans import inputs as I
 
 
+CONTROL_SPLIT_SQL = r"""
+SELECT seq,
+       CASE WHEN regexp_replace(try(decode(value)),
+                 '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$',
+                 '', 'g') = '{"done": true}'
+            THEN 'control' ELSE 'data' END AS kind
+FROM customer_messages
+"""
+"""Each message tagged 'control' or 'data' by its stripped UTF-8 text (DuckDB)."""
+
+
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted customer documents: ``seq, document_type, created_at`` (root strings)."""
     return D.parse_documents(I.table(spark, data_dir, "customer_messages")).drop("doc")

@@ -8,6 +8,7 @@ folder; only tests and local runs set it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +55,19 @@ def build_session(master: str = "local[*]", app: str = "shredline", checkpoint_d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``); raises when unset."""
+    """The cluster's shared folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required. Only a ``local`` master without it gets a
+    fresh scratch folder of its own, since there the local disk is the shared disk.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        d = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
