@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shredline.operators import documents as D
 from shredline.operators import gate as G
 from shredline.plans import inputs as I
-from shredline.session import materialize
+from shredline.session import materialize, spread
 from shredline.spec import MappingSpec
 
 DOC_COLUMNS = ["seq", "doc", "document_type", "routed_type", "time_status", "event_ts", "stage", "parse_status"]
@@ -19,7 +19,7 @@ def prepared(spark: SparkSession, data_dir: str, topic: str = "customer_messages
     in the shared folder so later stages read parsed documents instead of
     re-parsing (and re-planning) the JSON."""
     spec = spec or I.mapping(spark, data_dir)
-    msgs = I.table(spark, data_dir, topic)
+    msgs = spread(I.table(spark, data_dir, topic))
     return materialize(D.prepare_documents(msgs, spec).select(*DOC_COLUMNS)), spec
 
 

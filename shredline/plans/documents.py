@@ -13,6 +13,7 @@ from shredline.functions import variant as V
 from shredline.operators import documents as D
 from shredline.plans import common as C
 from shredline.plans import inputs as I
+from shredline.session import spread
 
 
 CONTROL_SPLIT_SQL = r"""
@@ -28,30 +29,30 @@ FROM customer_messages
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted customer documents: ``seq, document_type, created_at`` (root strings)."""
-    return D.parse_documents(I.table(spark, data_dir, "customer_messages")).drop("doc")
+    return D.parse_documents(spread(I.table(spark, data_dir, "customer_messages"))).drop("doc")
 
 
 def split_control_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer message tagged 'control' or 'data'."""
-    return D.split_control_messages(I.table(spark, data_dir, "customer_messages"))
+    return D.split_control_messages(spread(I.table(spark, data_dir, "customer_messages")))
 
 
 def route_document_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer-topic documents whose type has enabled tables, with their primary id."""
     spec = I.mapping(spark, data_dir)
-    docs = D.parse_documents(I.table(spark, data_dir, "customer_messages"))
+    docs = D.parse_documents(spread(I.table(spark, data_dir, "customer_messages")))
     return D.route_document_type(docs, spec)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time status ('ok', 'no_zone', 'invalid') and instant of each document."""
-    docs = D.parse_documents(I.table(spark, data_dir, "customer_messages"))
+    docs = D.parse_documents(spread(I.table(spark, data_dir, "customer_messages")))
     return D.with_event_time(docs).select("seq", F.col("time_status").alias("status"), "event_ts")
 
 
 def normalize_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifier rule applied to each document's root ``customer_id``."""
-    docs = D.parse_documents(I.table(spark, data_dir, "customer_messages"))
+    docs = D.parse_documents(spread(I.table(spark, data_dir, "customer_messages")))
     v = V.child(F.col("doc"), "customer_id")
     return docs.where(v.isNotNull()).select("seq", X.normalize_id(v).alias("customer_id"))
 

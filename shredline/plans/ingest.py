@@ -26,7 +26,7 @@ from shredline.operators import documents as D
 from shredline.operators import gate as G
 from shredline.operators import shred as S
 from shredline.operators import tables as T
-from shredline.session import configure, materialize
+from shredline.session import configure, materialize, spread
 from shredline.sources.store import TableStore
 from shredline.spec import MappingSpec, empty_table
 
@@ -118,7 +118,7 @@ def ingest_batch(
         checkpoints = store.read("checkpoints", prev)
 
     cols = ["seq", "doc", "document_type", "routed_type", "time_status", "event_ts", "stage", "parse_status"]
-    docs = materialize(D.prepare_documents(messages, spec).select(*cols))
+    docs = materialize(D.prepare_documents(spread(messages), spec).select(*cols))
     admitted = materialize(admit(docs, spec, checkpoints, rule))
 
     own = docs.where(F.col("routed_type") == document_type).join(admitted.select("seq"), "seq", "left_semi")

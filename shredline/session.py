@@ -86,3 +86,14 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark)}/shredline-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartitions ``df`` when its scan yields fewer partitions than the
+    cluster has task slots (e.g. one large single-row-group file), so parsing runs on
+    every core. Inputs that already arrive in many splits are left untouched, so this
+    adds no shuffle to a large multi-file read."""
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
