@@ -76,6 +76,33 @@ def shred_table(docs: DataFrame, table: TableSpec, flag_generated: bool = False)
     )
 
 
+def shred_flat_tables(docs: DataFrame, tables: list[TableSpec]) -> DataFrame:
+    """All non-repeated tables of a document type in one pass: one row per document
+    with ``seq, pos, event_ts`` and one struct column per table holding its columns.
+
+    Each distinct path is resolved once however many tables map it (an id such as
+    ``customer_id`` feeds most tables), and the documents are read once instead of
+    once per table. ``flat_rows`` then gives one table's rows.
+    """
+    flat = [t for t in tables if not t.is_repeated]
+    uniq: dict[str, str] = {}
+    for t in flat:
+        for c in t.mapped_columns:
+            uniq.setdefault(c.path, f"_u{len(uniq)}")
+    d = docs.select("seq", "doc", "event_ts", F.lit(0).alias("pos"))
+    d = V.resolve_paths(d, [(name, path, V.ROOT_FALLBACK, None) for path, name in uniq.items()])
+    structs = []
+    for t in flat:
+        fields = [column_value(t, c, F.col(uniq[c.path]) if c.mapped else None).alias(c.name) for c in t.columns]
+        structs.append(F.struct(*fields).alias(t.name))
+    return d.select("seq", F.col("pos").cast("int").alias("pos"), "event_ts", *structs)
+
+
+def flat_rows(wide: DataFrame, table: TableSpec) -> DataFrame:
+    """One table's rows from ``shred_flat_tables``, in the ``shred_table`` layout."""
+    return wide.select(F.lit(table.name).alias("table_name"), "seq", "pos", "event_ts", f"`{table.name}`.*")
+
+
 def drop_empty_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Drops rows whose mapped columns are all NULL (event time does not count)."""
     business = [c.name for c in table.mapped_columns]
@@ -84,15 +111,21 @@ def drop_empty_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.where(F.coalesce(*[F.col(c) for c in business]).isNotNull())
 
 
-def shred_document_tables(docs: DataFrame, spec: MappingSpec, document_type: str) -> dict[str, DataFrame]:
+def shred_document_tables(docs: DataFrame, spec: MappingSpec, document_type: str,
+                          materialize=None) -> dict[str, DataFrame]:
     """Every enabled table of ``document_type``, in write order: ``{table: rows}``.
 
     ``docs`` should already be limited to documents of that type, so a document is
     only shredded into its own type's tables.
     """
+    tables = spec.tables_for(document_type)
+    wide = shred_flat_tables(docs, tables) if any(not t.is_repeated for t in tables) else None
+    if wide is not None and materialize is not None:
+        wide = materialize(wide)
     out = {}
-    for t in spec.tables_for(document_type):
-        out[t.name] = drop_empty_rows(shred_table(docs, t), t)
+    for t in tables:
+        rows = shred_table(docs, t) if t.is_repeated else flat_rows(wide, t)
+        out[t.name] = drop_empty_rows(rows, t)
     return out
 
 

@@ -129,8 +129,9 @@ def ingest_batch(
     after: dict[str, DataFrame] = {}
     order = []
     shredded = []
+    shredded_tables = S.shred_document_tables(adm_docs, spec, document_type, materialize=materialize)
     for t in tables_spec:
-        rows = S.drop_empty_rows(S.shred_table(adm_docs, t), t)
+        rows = shredded_tables[t.name]
         validated = materialize(T.validate(rows, t))
         shredded.append(validated.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows"))
         ok = T.passing(validated)

@@ -13,7 +13,7 @@ from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.plans import common as C
 from shredline.plans import inputs as I
-from shredline.session import new_run_dir
+from shredline.session import materialize, new_run_dir
 from shredline.sources.store import TableStore
 
 
@@ -45,15 +45,16 @@ def shred_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
 def shred_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each customer table receives from each routed document."""
     docs, spec = _routed_customer_docs(spark, data_dir)
-    return S.row_counts(S.shred_document_tables(docs, spec, I.CUSTOMER)).where(F.col("row_count") > 0)
+    return S.row_counts(S.shred_document_tables(docs, spec, I.CUSTOMER, materialize)).where(F.col("row_count") > 0)
 
 
 def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept and dropped per customer table by the all-NULL rule."""
     docs, spec = _routed_customer_docs(spark, data_dir)
     parts = []
+    wide = materialize(S.shred_flat_tables(docs, spec.tables_for(I.CUSTOMER)))
     for t in spec.tables_for(I.CUSTOMER):
-        rows = S.shred_table(docs, t)
+        rows = S.shred_table(docs, t) if t.is_repeated else S.flat_rows(wide, t)
         business = [c.name for c in t.mapped_columns]
         empty = F.coalesce(*[F.col(c) for c in business]).isNull() if business else F.lit(False)
         parts.append(rows.agg(
@@ -69,7 +70,7 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing column of the customer tables' shredded rows, with its failure."""
     docs, spec = _routed_customer_docs(spark, data_dir)
     parts = [T.schema_failures(T.validate(rows, spec.table(name)))
-             for name, rows in S.shred_document_tables(docs, spec, I.CUSTOMER).items()]
+             for name, rows in S.shred_document_tables(docs, spec, I.CUSTOMER, materialize).items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -128,7 +129,7 @@ def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _admitted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, spec = _admitted_customer_docs(spark, data_dir)
-    tables = S.shred_document_tables(docs, spec, I.CUSTOMER)
+    tables = S.shred_document_tables(docs, spec, I.CUSTOMER, materialize)
     return reduce(DataFrame.unionByName,
                   [rows.select("table_name", "seq", "pos", "event_ts", "customer_id") for rows in tables.values()])
 
