@@ -152,8 +152,9 @@ def sink_ordered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, spec = _admitted_customer_docs(spark, data_dir)
     store = TableStore(spark, new_run_dir(spark, "ordered-tables"))
     summary = []
+    shredded = S.shred_document_tables(docs, spec, I.CUSTOMER, materialize)
     for rank, t in enumerate(spec.tables_for(I.CUSTOMER), start=1):
-        rows = S.drop_empty_rows(S.shred_table(docs, t), t)
+        rows = shredded[t.name]
         keys = list(t.key_columns)
         complete = rows.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         written = store.write(T.collapse_versions(complete, t), t.name, 0)
