@@ -119,13 +119,12 @@ def ingest_batch(
 
     cols = ["seq", "doc", "document_type", "routed_type", "time_status", "event_ts", "stage", "parse_status"]
     docs = materialize(D.prepare_documents(spread(messages), spec).select(*cols))
-    admitted = materialize(admit(docs, spec, checkpoints, rule))
+    admitted = store.write(admit(docs, spec, checkpoints, rule), "admitted", version)
 
     own = docs.where(F.col("routed_type") == document_type).join(admitted.select("seq"), "seq", "left_semi")
     adm_docs = materialize(own.select("seq", "doc", "event_ts"))
 
-    store.write(admitted, "admitted", version)
-    rejects = [store.write(message_rejects(docs), "rejects/_messages", version)]
+    rejects = [message_rejects(docs)]
     after: dict[str, DataFrame] = {}
     order = []
     shredded = []
@@ -139,11 +138,11 @@ def ingest_batch(
         valid, orphans = T.check_references(ok, spec, t, parents)
         merged = T.merge_upsert(before[t.name], valid, t)
         after[t.name] = store.write(merged, t.name, version)
-        table_rejects = schema_rejects(validated).unionByName(reference_rejects(orphans, t.parent_table))
-        rejects.append(store.write(table_rejects, f"rejects/{t.name}", version))
+        rejects.append(schema_rejects(validated))
+        rejects.append(reference_rejects(orphans, t.parent_table))
         order.append(t.name)
 
-    rej = reduce(DataFrame.unionByName, rejects)
+    rej = store.write(reduce(DataFrame.unionByName, rejects), "rejects", version)
     store.write(reduce(DataFrame.unionByName, shredded), "shredded_rows", version)
     if stop_after_tables:
         return IngestResult(version, after, rej, checkpoints, admitted, order, store)

@@ -157,9 +157,8 @@ def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, doc
     if result is None:
         last = store.last_committed()
         tables = {t.name: store.read(t.name, last) for t in spec.tables_for(document_type)}
-        rejects = reduce(DataFrame.unionByName, [store.read(f"rejects/{n}", last)
-                                                 for n in ["_messages"] + list(tables)])
-        result = IngestResult(last, tables, rejects, store.read("checkpoints", last), cut.limit(0), store=store)
+        result = IngestResult(last, tables, store.read("rejects", last), store.read("checkpoints", last),
+                              store.read("admitted", last), store=store)
     return result
 
 
