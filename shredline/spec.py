@@ -208,7 +208,14 @@ class MappingSpec:
             fields = t.get("fields", {})
             if isinstance(fields, dict):
                 fields = [{"name": k, "path": v} for k, v in fields.items()]
-            keys = tuple(t.get("key_columns") or [f["name"] for f in fields if f.get("key")])
+            # A root-level created_at field only carries the event time; it is not stored
+            # unless the table is repeated (then it is the element's own date).
+            if not t.get("is_repeated"):
+                fields = [f for f in fields if not (f.get("name") == EVENT_TIME_FIELD and f.get("path") == EVENT_TIME_FIELD)]
+            gate = t.get("primary_key")
+            by_name = {f.get("name"): f.get("path") for f in fields}
+            keys = tuple(t.get("key_columns") or [f["name"] for f in fields if f.get("key")]
+                         or ([gate] if isinstance(gate, str) and gate in by_name else []))
             columns = []
             for i, f in enumerate(fields, start=1):
                 if not f.get("name"):
@@ -226,9 +233,10 @@ class MappingSpec:
                         references=f.get("references"),
                     )
                 )
-            gate = t.get("primary_key")
             if isinstance(gate, list):
                 gate = None
+            elif isinstance(gate, str) and gate in by_name:
+                gate = by_name[gate]  # a field name stands for that field's path
             tables.append(
                 TableSpec(
                     name=t["name"],
@@ -246,6 +254,13 @@ class MappingSpec:
         return MappingSpec(tuple(sorted(tables, key=_order_key)))
 
 
+def load_yaml(text: str) -> MappingSpec:
+    """The spec from YAML text in the ``from_dict`` shape."""
+    import yaml
+
+    return MappingSpec.from_dict(yaml.safe_load(text))
+
+
 def spark_type(data_type: str) -> str:
     """Spark SQL type name of a spec data type."""
     return {"STRING": "string", "DATE": "date", "DOUBLE": "double", "BIGINT": "bigint",

@@ -80,3 +80,30 @@ def test_progress_and_empty_state(spark):
     empty = G.empty_checkpoints(spark)
     row = G.checkpoint_progress(empty, 20).first()
     assert (row.entity_count, row.target, row.reached) == (0, 20, False)
+
+
+def test_yaml_spec_resolves_gate_field_names():
+    from shredline.spec import load_yaml
+
+    spec = load_yaml("""
+tables:
+  - name: P
+    document_type: D
+    primary_key: pid
+    write_order: 1
+    fields:
+      pid: product.id
+      created_at: created_at
+  - name: F
+    document_type: D
+    primary_key: pid
+    is_repeated: true
+    repeated_path: product.features
+    write_order: 2
+    fields:
+      pid: product.id
+      fid: fid
+""")
+    p, f = spec.tables_for("D")
+    assert p.gate_key_path == "product.id" and p.column_names == ["pid"] and p.key_columns == ("pid",)
+    assert f.is_repeated and f.repeated_path == "product.features"
