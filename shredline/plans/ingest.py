@@ -174,6 +174,8 @@ def rank_by(df: DataFrame, col: str) -> DataFrame:
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
     wl = Window.partitionBy("_pid").orderBy(col)
+    # offsets has one row per range partition (bounded by the shuffle partition
+    # count, never by the data), so broadcasting it is safe at any scale.
     return parts.join(F.broadcast(offsets), "_pid").withColumn(
         "_rank", (F.col("_off") + F.row_number().over(wl) - 1).cast("bigint")
     ).drop("_pid", "_off")
