@@ -131,9 +131,9 @@ def ingest_batch(
     shredded_tables = S.shred_document_tables(adm_docs, spec, document_type, materialize=materialize)
     for t in tables_spec:
         rows = shredded_tables[t.name]
-        # A projection over materialised shredded rows; recomputing it for the
-        # rejects is cheaper than writing it out once more.
-        validated = T.validate(rows, t)
+        # Materialised: it feeds the row count, the reference check, the merge and
+        # the rejects, and re-deriving it four times costs more than one write.
+        validated = materialize(T.validate(rows, t))
         shredded.append(validated.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows"))
         ok = T.passing(validated)
         parents = {**before, **after}
