@@ -91,9 +91,31 @@ def shred_flat_tables(docs: DataFrame, tables: list[TableSpec]) -> DataFrame:
             uniq.setdefault(c.path, f"_u{len(uniq)}")
     d = docs.select("seq", "doc", "event_ts", F.lit(0).alias("pos"))
     d = V.resolve_paths(d, [(name, path, V.ROOT_FALLBACK, None) for path, name in uniq.items()])
+    # Normalise each distinct value once (id rule and/or value rule) in its own
+    # projection; the per-table structs below then only pick, default or generate.
+    id_paths = {c.path for t in flat for c in t.mapped_columns if c.is_id}
+    value_paths = {c.path for t in flat for c in t.mapped_columns if not c.is_id}
+    norm = {}
+    for path, name in uniq.items():
+        if path in id_paths:
+            norm[name + "_id"] = X.normalize_id(F.col(name))
+        if path in value_paths:
+            norm[name + "_val"] = X.normalize_value(F.col(name))
+    d = d.withColumns(norm).drop(*uniq.values())
     structs = []
     for t in flat:
-        fields = [column_value(t, c, F.col(uniq[c.path]) if c.mapped else None).alias(c.name) for c in t.columns]
+        fields = []
+        for c in t.columns:
+            if not c.mapped:
+                fields.append(F.lit(None).cast("string").alias(c.name))
+            elif c.is_id:
+                fields.append(F.coalesce(
+                    F.col(uniq[c.path] + "_id"),
+                    X.surrogate_id(F.lit(t.name), F.lit(c.name), F.col("seq"), F.col("pos")),
+                ).alias(c.name))
+            else:
+                v = F.col(uniq[c.path] + "_val")
+                fields.append((X.required_default(v, c.default) if c.required else v).alias(c.name))
         structs.append(F.struct(*fields).alias(t.name))
     return d.select("seq", F.col("pos").cast("int").alias("pos"), "event_ts", *structs)
 
