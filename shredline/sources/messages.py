@@ -39,6 +39,7 @@ def document_messages(docs: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, path: str) -> DataFrame:
-    """Writes messages as a message table (Parquet) and reads it back."""
-    messages.write.mode("overwrite").parquet(path)
+    """Writes messages as a new message table (Parquet) and reads it back. An existing
+    path is an error: the sink never replaces data it did not write."""
+    messages.write.mode("errorifexists").parquet(path)
     return messages.sparkSession.read.parquet(path)
