@@ -67,3 +67,27 @@ def test_replay_rebuilds_table(spark):
        "mod_type string, record_id bigint, mod_index int")
     got = {r.account_id: (r.balance, r.n) for r in cdc.replay_log(log, t).collect()}
     assert got == {"A1": (1.0, 5), "A3": (None, 7)}
+
+
+def test_log_batches_replay_without_duplicates_and_staging_by_day(spark):
+    import tempfile
+
+    from shredline.sources import changes as L
+
+    recs = _rec(spark, [
+        (1, "accounts", "INSERT", T0, [(KEYS, '{"balance": 2.5}')]),
+        (2, "Undeclared", "INSERT", T0, [(KEYS, '{"balance": 1}')]),
+        (3, "Accounts", "UPDATE", T0 + dt.timedelta(days=1, hours=1), [(KEYS, '{"n": "7", "z": null}')]),
+    ])
+    root = tempfile.mkdtemp(prefix="run-")
+    mods = cdc.export_mods(recs)
+    L.append_logs(mods, SPEC, root, 0)
+    L.append_logs(mods, SPEC, root, 0)
+    log = L.read_log(spark, root, SPEC.table("Accounts"))
+    assert sorted(r.record_id for r in log.collect()) == [1, 3]
+    staged = L.write_staging_log(cdc.staging_rows(mods, SPEC), f"{root}/staging").collect()
+    by_id = {json.loads(r.data_json).get("balance"): r for r in staged}
+    assert set(r.table_name for r in staged) == {"Accounts"}
+    assert by_id["2.5"].day == dt.date(2026, 3, 1)
+    other = [r for r in staged if r.day == dt.date(2026, 3, 2)][0]
+    assert json.loads(other.data_json) == {"n": "7", "z": None, "customer_id": "C1", "account_id": "A1"}
