@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shredline.operators import shred as S
@@ -136,7 +137,14 @@ def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, doc
     that stop after their table writes and before checkpoints, as a crash there
     would; the run then restarts and redoes them.
     """
-    cut = materialize(seq_batches(messages, batches))
+    # Cut once and store partitioned by batch, so each batch reads only its own part;
+    # a restarted run reuses the cut its first attempt wrote.
+    cut_path = f"{store.root}/_input"
+    try:
+        cut = spark.read.parquet(cut_path)
+    except AnalysisException:
+        seq_batches(messages, batches).write.partitionBy("batch").parquet(cut_path)
+        cut = spark.read.parquet(cut_path)
     interrupt = set(interrupt or ())
     result = None
     b = 0
@@ -190,7 +198,7 @@ def sink_upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     latest version, so an older document never overwrites a newer one."""
     docs, spec = C.prepared(spark, data_dir, topic="product_messages")
     admitted = C.admitted_newer(spark, data_dir, docs, spec)
-    adm_docs = materialize(seq_batches(C.admitted_documents(docs, admitted, I.PRODUCT), BATCHES))
+    adm_docs = materialize(seq_batches(C.admitted_documents(docs, admitted, I.PRODUCT), BATCHES), "batch")
     t = spec.table("Manufacturers")
     store = TableStore(spark, new_run_dir(spark, "upsert-newer"))
     current = spark.createDataFrame([], T.newer_store_schema(t))

@@ -78,13 +78,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shredline-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Computes ``df`` once into a Parquet table in the shared folder and reads it
     back. This cuts lineage (later stages neither recompute nor re-plan it) and,
-    unlike a cache, survives the loss of the executors that computed it."""
+    unlike a cache, survives the loss of the executors that computed it. With
+    ``partition_by``, filters on that column read only the matching files."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/shredline-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
