@@ -67,3 +67,15 @@ def test_batches_and_recovery_match_single_run(spark):
     assert batched.committed() == [0, 1, 2]
     assert sorted(res.checkpoints.collect()) == sorted(one.checkpoints.collect())
     assert res.checkpoints.where(F.col("entity_name") == "Cust_c1").count() == 1
+
+
+def test_seq_batches_follow_the_rank_rule(spark):
+    from shredline.plans.ingest import seq_batches
+
+    for total, n in ((23, 10), (7, 10), (100, 3)):
+        seqs = [s * 3 + 5 for s in range(total)]
+        df = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
+        got = {r.seq: r.batch for r in seq_batches(df, n).collect()}
+        for rank, s in enumerate(seqs):
+            want = max(b for b in range(n) if (b * total) // n <= rank)
+            assert got[s] == want
