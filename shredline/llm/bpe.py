@@ -32,12 +32,12 @@ from tokenizers import Tokenizer
 from shredline.llm.transducer import compile_words, find_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words in the lexicon at most; its file has a few megabytes then.
-LEXICON_WORDS = 1 << 17
+#: Words in the lexicon at most; its file has about 15 MB then.
+LEXICON_WORDS = 1 << 18
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 1 << 20
 #: Documents whose words are looked up together.
-TOGETHER = 2048
+TOGETHER = 8192
 NO_MERGE = 1 << 40
 #: Control characters that ``str.split`` takes for white space and tokenizers do not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -245,8 +245,8 @@ def decode(ids, definition: str):
     """Column: the text of a column of token ids, special tokens included. Null: empty."""
 
     def run(lists: pa.Array) -> pa.Array:
-        token = _bpe(definition).token
-        return pa.array([" ".join([token[i] for i in x.values.to_numpy()]) if x.is_valid else "" for x in lists], pa.string())
+        token = np.array(_bpe(definition).token, object)
+        return pa.array([" ".join(token[x.values.to_numpy()].tolist()) if x.is_valid else "" for x in lists], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
