@@ -39,7 +39,7 @@ class FmIndex:
             ahead = np.zeros(n, np.int64)
             ahead[:n - length] = rank[length:] + 1
             key = rank * (n + 2) + ahead
-            self.order = np.argsort(key, kind="stable")
+            self.order = np.argsort(key)
             ordered = key[self.order]
             new = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
             rank = np.empty(n, np.int64)

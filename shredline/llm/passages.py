@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredline.llm.anchors import keyed, shared_anchors, window_anchors
 from shredline.llm.fm_index import FmIndex, window_intervals
-from shredline.llm.words import gram_hashes, pieces, word_hashes, word_spans
+from shredline.llm.words import pieces, run_hashes, word_hashes, word_spans
 from shredline.session import materialize
 
 WINDOW = 13
@@ -43,17 +44,22 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends, bounds = word_spans(raw, at)
             words = word_hashes(raw, starts, ends)
             anchor = window_anchors(words, bounds, WINDOW, GRAM)
-            out: list[tuple] = []
-            for i, (a, b) in enumerate(zip(bounds, bounds[1:]), row):
-                own = anchor[a:b]
-                shared = np.isin(own.view(np.int64), wanted[i].values.to_numpy())
-                edge = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]])) if b > a else np.zeros(1, np.int64)
-                for s, e in zip(edge[:-1][shared[edge[:-1]]].tolist(), edge[1:][shared[edge[:-1]]].tolist()):
-                    stretch = words[a + s:a + e + WINDOW - 1]
-                    out.append((own[s].astype(np.int64), gram_hashes(stretch, len(stretch))[0].astype(np.int64), stretch.tobytes(), ids[i], keys[i], s))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
-                    pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32()))], ["anchor", "content", "words", "id", "key", "start"])
+            doc = np.repeat(np.arange(row, row + len(at) - 1), np.diff(bounds))
+            edge = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])])[:len(anchor)])
+            runs = np.searchsorted(doc[edge], np.arange(row, row + len(at)))
+            shared = np.zeros(len(edge), bool)
+            for i, (a, b) in enumerate(zip(runs, runs[1:]), row):
+                shared[a:b] = np.isin(anchor[edge[a:b]].view(np.int64), wanted[i].values.to_numpy())
+            first, last = edge[shared], np.append(edge[1:], len(anchor))[shared] + WINDOW - 1
+            size = last - first
+            upto = np.cumsum(size)
+            content = words[np.repeat(first - upto + size, size) + np.arange(int(size.sum()))]
+            offsets = np.concatenate([[0], 8 * upto]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(anchor[first].view(np.int64)), pa.array(run_hashes(words, first, last).view(np.int64)),
+                pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(content)]),
+                pa.array(ids[doc[first]]), pa.array(keys[doc[first]]), pa.array((first - bounds[doc[first] - row]).astype(np.int32)),
+            ], ["anchor", "content", "words", "id", "key", "start"])
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +68,14 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held: list[pa.RecordBatch] = []
 
     def search(table: pa.Table) -> pa.RecordBatch:
-        texts = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
-        sizes = np.array([len(t) for t in texts])
-        gap = np.zeros(1, np.uint64)  # ends every stretch; no window reaches over it
-        symbols = np.concatenate([x for t in texts for x in (t, gap)])
+        content = table["words"].combine_chunks()
+        sizes = pc.binary_length(content).to_numpy().astype(np.int64) // 8
         starts = np.cumsum(sizes + 1) - sizes - 1
+        # a zero ends every stretch; no window reaches over it
+        symbols = np.zeros(int((sizes + 1).sum()), np.uint64)
+        filled = np.ones(len(symbols), bool)
+        filled[starts + sizes] = False
+        symbols[filled] = np.frombuffer(b"".join(content.to_pylist()), np.uint64)
         index = FmIndex(symbols, WINDOW)
         owner = np.repeat(table["first_id"].to_numpy(), sizes + 1)[index.order]
         smallest = np.minimum.reduceat(owner, index.group_start[:-1])

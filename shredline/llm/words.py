@@ -109,6 +109,14 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix((total[size:] - total[:n]) * down[:n])
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of words ``start .. end - 1``, whatever its length."""
+    up, down = powers(WORD_BASE, len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def fits(bounds: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of the first ``n`` positions begin a run of ``size`` words inside one text."""
     ends = np.repeat(bounds[1:], np.diff(bounds))[:n]
