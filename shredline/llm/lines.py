@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shredline.session import materialize
 
 MIN_WORDS = 3
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, SPACES = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]+"
 #: Stands for a missing doc_id, which so comes after all others.
 LAST_ID = (1 << 63) - 1
 DOC = ["id", "text_key"]
@@ -41,9 +41,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Columns id, text_key, lines: the line numbers (from 0) of every document that belong
     to a later copy of a run with at least ``min_words`` words."""
     lines = F.posexplode(F.split("text", "\n")).alias("line", "content")
-    suffixes = docs.select(*[c.alias(n) for c, n in zip(_document_key(), DOC)], lines).select(
+    suffixes = materialize(docs.select(*[c.alias(n) for c, n in zip(_document_key(), DOC)], lines).select(
         *DOC, "line", F.xxhash64("content").alias("head"), F.lit(0).cast("long").alias("tail"),
-        F.regexp_count("content", F.lit(WORD)).alias("words"))
+        # counted up to min_words only: a sum of such counts reaches it whenever the true one does
+        F.size(F.filter(F.split("content", SPACES, min_words + 2), lambda w: w != "")).alias("words")))
     position = F.struct(*DOC, "line")
     covered, length = [], 1
     while True:
