@@ -144,7 +144,7 @@ def declared(mods: DataFrame, spec: MappingSpec) -> Column:
 
 def export_mods(records: DataFrame, cut_off: bool = True) -> DataFrame:
     """Distinct, non-system records flattened to delivered mods with merged values."""
-    return merge_keys(kept_mods(filter_system_tables(distinct_records(records)), cut_off))
+    return merge_keys(kept_mods(distinct_records(filter_system_tables(records)), cut_off))
 
 
 def table_log(mods: DataFrame, table: TableSpec) -> DataFrame:

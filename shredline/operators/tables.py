@@ -62,7 +62,7 @@ def validate(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 def schema_failures(validated: DataFrame) -> DataFrame:
     """One row per failing column: ``table_name, seq, pos, column_name, failure``."""
-    return validated.where(F.size("failures") > 0).select(
+    return validated.select(
         "table_name", "seq", "pos", F.explode("failures").alias("f")
     ).select("table_name", "seq", "pos", "f.column_name", "f.failure")
 
@@ -99,7 +99,7 @@ def check_references(
     for ptable, child_cols, parent_cols in reference_checks(spec, table):
         if ptable not in parents:
             continue
-        pkeys = parents[ptable].select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct()
+        pkeys = parents[ptable].select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)])
         cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(child_cols)])
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in child_cols])
         exempt = valid.where(any_null)

@@ -27,8 +27,9 @@ from shredline.operators import gate as G
 from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.session import configure, materialize, spread
+from shredline.sources.state import CHECKPOINT_SCHEMA
 from shredline.sources.store import TableStore
-from shredline.spec import MappingSpec, empty_table
+from shredline.spec import MappingSpec, empty_table, typed_schema
 
 REJECT_SCHEMA = "seq bigint, pos int, stage string, table_name string, reason string"
 NEWER_ONLY = "newer_only"
@@ -114,8 +115,8 @@ def ingest_batch(
                            else empty_table(spark, t)) for t in tables_spec}
         checkpoints = initial_checkpoints if initial_checkpoints is not None else G.empty_checkpoints(spark)
     else:
-        before = {t.name: store.read(t.name, prev) for t in tables_spec}
-        checkpoints = store.read("checkpoints", prev)
+        before = {t.name: store.read(t.name, prev, typed_schema(t)) for t in tables_spec}
+        checkpoints = store.read("checkpoints", prev, CHECKPOINT_SCHEMA)
 
     cols = ["seq", "doc", "document_type", "routed_type", "time_status", "event_ts", "stage", "parse_status"]
     docs = materialize(D.prepare_documents(spread(messages), spec).select(*cols))

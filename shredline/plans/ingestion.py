@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shredline.operators import shred as S
 from shredline.operators import tables as T
@@ -18,7 +18,7 @@ from shredline.plans import common as C
 from shredline.plans import inputs as I
 from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, ingest_batch, seq_batches
 from shredline.session import materialize, new_run_dir
-from shredline.sources.store import TableStore
+from shredline.sources.store import TableStore, read_if_present
 from shredline.spec import MappingSpec
 
 ACCOUNT_COLUMNS = ["customer_id", "account_id", "status", "start_date", "balance", "last_payment_date"]
@@ -123,7 +123,9 @@ def sink_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = T.passing(T.validate(S.drop_empty_rows(S.shred_table(adm_docs, t), t), t))
     stored = I.table(spark, data_dir, "stored_accounts")
     store = TableStore(spark, new_run_dir(spark, "partial-upsert"))
-    return store.write(T.merge_upsert(stored, rows, t), t.name, 0).select(*ACCOUNT_COLUMNS)
+    merged = store.write(T.merge_upsert(stored, rows, t), t.name, 0)
+    store.commit(0)
+    return merged.select(*ACCOUNT_COLUMNS)
 
 
 def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, document_type: str,
@@ -137,14 +139,13 @@ def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, doc
     that stop after their table writes and before checkpoints, as a crash there
     would; the run then restarts and redoes them.
     """
-    # Cut once and store partitioned by batch, so each batch reads only its own part;
-    # a restarted run reuses the cut its first attempt wrote.
-    cut_path = f"{store.root}/_input"
-    try:
-        cut = spark.read.parquet(cut_path)
-    except AnalysisException:
-        seq_batches(messages, batches).write.partitionBy("batch").parquet(cut_path)
-        cut = spark.read.parquet(cut_path)
+    # Cut once and store partitioned by batch, so each batch reads only its own part. A
+    # restarted run reuses the cut only if its first attempt marked it complete.
+    cut_path, done_path = f"{store.root}/_input", f"{store.root}/_input_complete"
+    if read_if_present(spark, done_path, "batches int") is None:
+        seq_batches(messages, batches).write.mode("overwrite").partitionBy("batch").parquet(cut_path)
+        spark.createDataFrame([(batches,)], "batches int").write.mode("overwrite").parquet(done_path)
+    cut = spark.read.schema(StructType([*messages.schema.fields, StructField("batch", IntegerType())])).parquet(cut_path)
     interrupt = set(interrupt or ())
     result = None
     b = 0
@@ -188,9 +189,9 @@ def ingest_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten batches where two crash between their table writes and checkpoint write
-    and are redone on restart; ends with the same Accounts as an uninterrupted run."""
-    return _batched_customers(spark, data_dir, interrupt={3, 7})
+    """Ten batches where one crashes between its table writes and checkpoint write
+    and is redone on restart; ends with the same Accounts as an uninterrupted run."""
+    return _batched_customers(spark, data_dir, interrupt={4})
 
 
 def sink_upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +234,8 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
         ).select(F.lit(t.name).alias("table_name"), "rows_deleted", "rows_remaining"))
     store.write(reduce(DataFrame.unionByName, changes), "change_feed", version)
     store.write(rejected, "delete_rejects", version)
+    store.write(result.checkpoints, "checkpoints", version)  # deletes do not reopen the gate
+    store.commit(version)
     return reduce(DataFrame.unionByName, summary)
 
 

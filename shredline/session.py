@@ -8,6 +8,7 @@ folder; only tests and local runs set it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -64,7 +65,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         d = tempfile.mkdtemp(prefix="run-")
         spark.conf.set("spark.checkpoint.dir", d)
@@ -87,7 +88,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{shared_dir(spark)}/shredline-stages/{uuid.uuid4().hex}"
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

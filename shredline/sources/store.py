@@ -18,6 +18,17 @@ from pyspark.errors import AnalysisException
 COMMITS = "_commits"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet. Any other fault
+    (rights, damaged files, a store that is down) is raised, never taken for an empty state."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -29,7 +40,7 @@ class TableStore:
     def write(self, df: DataFrame, table: str, version: int) -> DataFrame:
         """Writes one snapshot (overwriting a partial earlier attempt) and reads it back."""
         df.write.mode("overwrite").parquet(self.path(table, version))
-        return self.spark.read.parquet(self.path(table, version))
+        return self.spark.read.schema(df.schema).parquet(self.path(table, version))
 
     def read(self, table: str, version: int, schema: str | None = None) -> DataFrame:
         reader = self.spark.read
@@ -45,11 +56,11 @@ class TableStore:
 
     def committed(self) -> list[int]:
         """All committed batch versions, ascending."""
-        try:
-            c = self.spark.read.parquet(f"{self.root}/{COMMITS}")
-        except AnalysisException:
-            return []
-        return sorted({int(r["version"]) for r in c.distinct().limit(1_000_000).collect()})
+        c = self._commits()
+        return [] if c is None else sorted(int(r["version"]) for r in c.distinct().collect())
+
+    def _commits(self) -> DataFrame | None:
+        return read_if_present(self.spark, f"{self.root}/{COMMITS}", "version bigint")
 
     def read_all(self, table: str, versions: list[int]) -> DataFrame | None:
         """Union of one table's snapshots at several versions (e.g. per-batch outputs)."""
@@ -58,9 +69,8 @@ class TableStore:
 
     def last_committed(self, before: int | None = None) -> int | None:
         """Newest committed batch (below ``before`` when given), or None."""
-        try:
-            c = self.spark.read.parquet(f"{self.root}/{COMMITS}")
-        except AnalysisException:
+        c = self._commits()
+        if c is None:
             return None
         if before is not None:
             c = c.where(F.col("version") < before)

@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame, functions as F
 EVENT_TIME_FIELD = "created_at"
 """Root key that carries a document's event time."""
 
-MAX_CONFIG_ROWS = 10_000
-"""Upper bound on config rows read to the driver; a mapping is never data-sized."""
-
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -153,11 +150,10 @@ class MappingSpec:
         Rows of ``column_map`` that repeat a (table_name, column_name) pair are copies
         and are read once.
         """
-        trows = table_map.limit(MAX_CONFIG_ROWS).collect()
+        trows = table_map.collect()
         crows = (
             column_map.dropDuplicates(["table_name", "column_name"])
             .orderBy("table_name", "ordinal", "column_name")
-            .limit(MAX_CONFIG_ROWS)
             .collect()
         )
         cols: dict[str, list[ColumnSpec]] = {}
@@ -201,7 +197,9 @@ class MappingSpec:
         "is_repeated", "repeated_path", "enabled", "parent_table", "key_columns",
         "fields"}]}``. ``fields`` is either ``{column: path}`` or a list of
         ``{name, path, type, max_length, key, required, default, references}``.
-        ``primary_key`` is the gate key path (a list of fields means "never gates").
+        ``primary_key`` is the gate key path (a list of fields means "never gates"). It says
+        nothing about the table's own key, which ``key_columns`` or the fields' ``key`` marks
+        have to name: without it, distinct rows of one entity would merge.
         """
         tables = []
         for t in config.get("tables", []):
@@ -214,8 +212,9 @@ class MappingSpec:
                 fields = [f for f in fields if not (f.get("name") == EVENT_TIME_FIELD and f.get("path") == EVENT_TIME_FIELD)]
             gate = t.get("primary_key")
             by_name = {f.get("name"): f.get("path") for f in fields}
-            keys = tuple(t.get("key_columns") or [f["name"] for f in fields if f.get("key")]
-                         or ([gate] if isinstance(gate, str) and gate in by_name else []))
+            keys = tuple(t.get("key_columns") or [f["name"] for f in fields if f.get("key")])
+            if not keys:
+                raise ValueError(f"table {t['name']} has no key_columns")
             columns = []
             for i, f in enumerate(fields, start=1):
                 if not f.get("name"):

@@ -52,8 +52,8 @@ def test_newer_only_equals_loop_with_hot_entity_and_small_blocks(spark):
 
 def test_fallthrough_equals_sequential_rule(spark):
     spec = MappingSpec.from_dict({"tables": [
-        {"name": "A", "document_type": "D", "write_order": 1, "primary_key": "a", "fields": {"a": "a"}},
-        {"name": "B", "document_type": "D", "write_order": 2, "primary_key": "b", "fields": {"b": "b"}},
+        {"name": "A", "document_type": "D", "write_order": 1, "primary_key": "a", "key_columns": ["a"], "fields": {"a": "a"}},
+        {"name": "B", "document_type": "D", "write_order": 2, "primary_key": "b", "key_columns": ["b"], "fields": {"b": "b"}},
     ]})
     rnd = random.Random(3)
     cands = []
@@ -90,6 +90,7 @@ tables:
   - name: P
     document_type: D
     primary_key: pid
+    key_columns: [pid]
     write_order: 1
     fields:
       pid: product.id
@@ -99,6 +100,7 @@ tables:
     primary_key: pid
     is_repeated: true
     repeated_path: product.features
+    key_columns: [pid, fid]
     write_order: 2
     fields:
       pid: product.id
