@@ -37,7 +37,9 @@ LEXICON_WORDS = 1 << 18
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 1 << 20
 #: Documents whose words are looked up together.
-TOGETHER = 8192
+TOGETHER = 2048
+#: Words that are merged, or looked up, at a time.
+SLICE = 1 << 14
 NO_MERGE = 1 << 40
 #: Control characters that ``str.split`` takes for white space and tokenizers do not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -112,6 +114,12 @@ class Bpe:
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words without white space or special tokens, one after the other, and how
         many each word has."""
+        # in slices whose working arrays stay small
+        parts = [self._encode_slice(words[i:i + SLICE]) for i in range(0, len(words), SLICE)]
+        none = np.empty(0, np.int64)
+        return np.concatenate([none, *(ids for ids, _ in parts)]), np.concatenate([none, *(counts for _, counts in parts)])
+
+    def _encode_slice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         chars = np.frombuffer(" ".join(words).encode("utf-32-le"), np.uint32)
         kind = CHAR_KIND[np.minimum(chars, len(CHAR_KIND) - 1)]
         word = np.cumsum(chars == 32)
@@ -220,7 +228,8 @@ def encode(text, definition: str, lexicon: str):
             # a word begins at the lead byte of its first character
             lead = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
             edges = lead[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])]
-            known = find_words(automaton, raw, edges[:-1], edges[1:])
+            known = np.concatenate([np.empty(0, np.int64), *(
+                find_words(automaton, raw, edges[i:-1][:SLICE], edges[i + 1:][:SLICE]) for i in range(0, len(words), SLICE))])
             unseen = np.flatnonzero(known < 0)
             special = [i for i in unseen if words[i] in bpe.special]
             unseen = unseen[~np.isin(unseen, special)]

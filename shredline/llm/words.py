@@ -17,7 +17,7 @@ import pyarrow as pa
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes of text that are worked on at once; a longer text is a piece of its own.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 500_000
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False
