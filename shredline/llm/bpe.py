@@ -35,7 +35,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words in the lexicon at most; its file has about 15 MB then.
 LEXICON_WORDS = 1 << 18
 #: Distinct words that a task counts before it passes the counts on.
-COUNTED_AT_ONCE = 1 << 20
+COUNTED_AT_ONCE = 1 << 17
 #: Documents whose words are looked up together.
 TOGETHER = 2048
 #: Words that are merged, or looked up, at a time.
