@@ -4,7 +4,7 @@ from shredline.operators import documents as D
 from shredline.spec import MappingSpec
 
 SPEC = MappingSpec.from_dict({"tables": [
-    {"name": "T", "document_type": "Doc", "write_order": 1, "primary_key": "id", "fields": {"id": "id"}},
+    {"name": "T", "document_type": "Doc", "write_order": 1, "primary_key": "id", "key_columns": ["id"], "fields": {"id": "id"}},
 ]})
 
 
