@@ -21,6 +21,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ LEXICON_WORDS = 1 << 18
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 1 << 17
 #: Documents whose words are looked up together.
-TOGETHER = 2048
+TOGETHER = 1024
 #: Words that are merged, or looked up, at a time.
 SLICE = 1 << 14
 NO_MERGE = 1 << 40
@@ -79,7 +80,7 @@ class Bpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         names = vocabulary | self.special
-        self.token = [""] * (max(names.values()) + 1)
+        self.token = np.full(max(names.values()) + 1, "", object)
         for name, i in names.items():
             self.token[i] = name
 
@@ -214,38 +215,48 @@ def build_lexicon(docs: DataFrame, definition: str, size: int = LEXICON_WORDS) -
     return name
 
 
+def encode_batch(texts: pa.Array, definition: str, lexicon: str) -> pa.Array:
+    """The token ids of every text. Null: as empty, no ids."""
+    bpe, (automaton, begins, outputs) = _bpe(definition), _mapped(lexicon)
+    done = []
+    for part in range(0, len(texts), TOGETHER):
+        number: dict[str, int] = defaultdict(lambda: len(number))
+        docs = [np.array(list(map(number.__getitem__, bpe.split(t.as_py() or ""))), np.int64) for t in texts[part:part + TOGETHER]]
+        words = list(number)
+        raw = np.frombuffer("".join(words).encode(), np.uint8)
+        # a word begins at the lead byte of its first character
+        lead = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
+        edges = lead[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])]
+        known = np.concatenate([np.empty(0, np.int64), *(
+            find_words(automaton, raw, edges[i:-1][:SLICE], edges[i + 1:][:SLICE]) for i in range(0, len(words), SLICE))])
+        unseen = np.flatnonzero(known < 0)
+        special = [i for i in unseen if words[i] in bpe.special]
+        unseen = unseen[~np.isin(unseen, special)]
+        rare, rare_counts = bpe.encode_words([words[i] for i in unseen])
+        # ids of the distinct words: those of the lexicon, the unseen ones, special tokens
+        pool = np.concatenate([outputs, rare, [bpe.special[words[i]] for i in special]]).astype(np.int32)
+        start, count = begins[known], begins[known + 1] - begins[known]
+        start[unseen], count[unseen] = len(outputs) + np.cumsum(rare_counts) - rare_counts, rare_counts
+        start[special], count[special] = len(pool) - len(special) + np.arange(len(special)), 1
+        order = np.concatenate([np.empty(0, np.int64), *docs])
+        lengths = count[order]
+        upto = np.cumsum(lengths)
+        ids = pool[np.repeat(start[order] - upto + lengths, lengths) + np.arange(int(lengths.sum()))]
+        offsets = np.concatenate([[0], upto])[np.concatenate([[0], np.cumsum([len(d) for d in docs])])]
+        done.append(pa.ListArray.from_arrays(offsets.astype(np.int32), ids))
+    return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+
+
+def decode_one(ids: pa.ListScalar, definition: str) -> str:
+    """The text of one list of token ids, special tokens included. Null: empty."""
+    return " ".join(_bpe(definition).token[ids.values.to_numpy()].tolist()) if ids.is_valid else ""
+
+
 def encode(text, definition: str, lexicon: str):
     """Column: the token ids of a text column. Null: as empty, no ids."""
 
     def run(texts: pa.Array) -> pa.Array:
-        bpe, (automaton, begins, outputs) = _bpe(definition), _mapped(lexicon)
-        done = []
-        for part in range(0, len(texts), TOGETHER):
-            number: dict[str, int] = defaultdict(lambda: len(number))
-            docs = [np.array(list(map(number.__getitem__, bpe.split(t.as_py() or ""))), np.int64) for t in texts[part:part + TOGETHER]]
-            words = list(number)
-            raw = np.frombuffer("".join(words).encode(), np.uint8)
-            # a word begins at the lead byte of its first character
-            lead = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
-            edges = lead[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])]
-            known = np.concatenate([np.empty(0, np.int64), *(
-                find_words(automaton, raw, edges[i:-1][:SLICE], edges[i + 1:][:SLICE]) for i in range(0, len(words), SLICE))])
-            unseen = np.flatnonzero(known < 0)
-            special = [i for i in unseen if words[i] in bpe.special]
-            unseen = unseen[~np.isin(unseen, special)]
-            rare, rare_counts = bpe.encode_words([words[i] for i in unseen])
-            # ids of the distinct words: those of the lexicon, the unseen ones, special tokens
-            pool = np.concatenate([outputs, rare, [bpe.special[words[i]] for i in special]]).astype(np.int64)
-            start, count = begins[known], begins[known + 1] - begins[known]
-            start[unseen], count[unseen] = len(outputs) + np.cumsum(rare_counts) - rare_counts, rare_counts
-            start[special], count[special] = len(pool) - len(special) + np.arange(len(special)), 1
-            order = np.concatenate([np.empty(0, np.int64), *docs])
-            lengths = count[order]
-            upto = np.cumsum(lengths)
-            ids = pool[np.repeat(start[order] - upto + lengths, lengths) + np.arange(int(lengths.sum()))]
-            offsets = np.concatenate([[0], upto])[np.concatenate([[0], np.cumsum([len(d) for d in docs])])]
-            done.append(pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32)))
-        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+        return encode_batch(texts, definition, lexicon)
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -254,21 +265,25 @@ def decode(ids, definition: str):
     """Column: the text of a column of token ids, special tokens included. Null: empty."""
 
     def run(lists: pa.Array) -> pa.Array:
-        token = np.array(_bpe(definition).token, object)
-        return pa.array([" ".join(token[x.values.to_numpy()].tolist()) if x.is_valid else "" for x in lists], pa.string())
+        return pa.array([decode_one(x, definition) for x in lists], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
 
-def ids_digest(ids):
-    """Column: SHA-256 of ids as little-endian unsigned 32-bit integers, in lowercase hex."""
-
-    def run(lists: pa.Array) -> pa.Array:
-        from hashlib import sha256
+def round_trip_digests(text, definition: str, lexicon: str):
+    """Column: a text encoded and decoded again, as a struct of ``n_tokens``, ``ids_sha256``
+    (of the ids as little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of the
+    decoded text in UTF-8). One pass: the ids never leave the task, and are made once."""
 
-        return pa.array([sha256(x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else b"").hexdigest() for x in lists])
+    def run(texts: pa.Array) -> pa.Array:
+        lists = encode_batch(texts, definition, lexicon)
+        return pa.StructArray.from_arrays([
+            pa.array([len(x) for x in lists], pa.int64()),
+            pa.array([sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists], pa.string()),
+            pa.array([sha256(decode_one(x, definition).encode()).hexdigest() for x in lists], pa.string()),
+        ], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return F.arrow_udf(run, "string")(ids)
+    return F.arrow_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -283,6 +298,5 @@ def encoding_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = N
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
-    encoded = tokenize_documents(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), tokenizer)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids"), definition).cast("binary"), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return docs.select("doc_id", round_trip_digests(F.col("text"), definition, build_lexicon(docs, definition)).alias("r")).select("doc_id", "r.*")
