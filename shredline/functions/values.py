@@ -23,6 +23,10 @@ ISO_LOCAL_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INTEGER_RE = r"^[+-]?[0-9]+$"
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Kind of a parsed integer of 19 to 38 digits that does not fit 64 bits.
+LONG_INTEGER_KIND = r"^DECIMAL\((19|2[0-9]|3[0-8]),0\)$"
+# Up to here every integral DOUBLE is exact.
+EXACT_DOUBLE = float(1 << 53)
 
 
 def strip(c: Column) -> Column:
@@ -38,23 +42,31 @@ def strip(c: Column) -> Column:
 def normalize_id(v: Column) -> Column:
     """Identifier rule: a string becomes its trimmed text (NULL if blank), an integer
     its decimal text, a boolean ``true``/``false``; a number with a fraction or
-    exponent, JSON null, a list or an object counts as missing (NULL)."""
+    exponent, JSON null, a list or an object counts as missing (NULL).
+
+    Integers beyond 64 bits are held as decimals without a fraction; up to 38 digits
+    they keep every digit."""
     k = V.kind(v)
     text = F.try_variant_get(v, "$", "string")
     trimmed = strip(text)
     return (
         F.when(k == "STRING", F.when(trimmed != "", trimmed))
         .when(k.isin("BIGINT", "BOOLEAN"), text)
+        .when(k.rlike(LONG_INTEGER_KIND), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
         .otherwise(F.lit(None).cast("string"))
     )
 
 
 def normalize_value(v: Column) -> Column:
     """Non-id rule: strings trimmed (case and inner spaces kept), numbers and booleans
-    as their JSON text, lists and objects as JSON text, missing or null as NULL."""
+    as their JSON text, lists and objects as JSON text, missing or null as NULL. A
+    number written with an exponent that is integral (``2E1``) becomes integer text."""
+    number = F.try_variant_get(v, "$", "double")
+    integral = (V.kind(v) == "DOUBLE") & (F.abs(number) < EXACT_DOUBLE) & (number == F.floor(number))
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
         .when(V.is_string(v), strip(F.try_variant_get(v, "$", "string")))
+        .when(integral, number.cast("bigint").cast("string"))
         .otherwise(F.to_json(v))
     )
 

@@ -43,10 +43,12 @@ def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFram
     body = X.strip(text)
     parsed = F.try_parse_json(F.col("body"))
     looks_object = F.col("body").startswith("{") & F.col("body").endswith("}")
+    # The variant parser stops after the first value; as a list, the body must hold just one.
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
     status = (
         F.when(~F.col("_valid") | F.col("_valid").isNull(), F.lit(BAD_UTF8))
         .when(F.col("body") == F.lit(CONTROL_TEXT), F.lit(CONTROL))
-        .when(F.col("doc").isNull(), F.lit(BAD_JSON))
+        .when(F.col("doc").isNull() | ~F.coalesce(one_value, F.lit(False)), F.lit(BAD_JSON))
         .when(~looks_object, F.lit(NOT_OBJECT))
         .otherwise(F.lit(DOCUMENT))
     )

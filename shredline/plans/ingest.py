@@ -34,6 +34,8 @@ from shredline.spec import MappingSpec, empty_table, typed_schema
 REJECT_SCHEMA = "seq bigint, pos int, stage string, table_name string, reason string"
 NEWER_ONLY = "newer_only"
 FALLTHROUGH = "fallthrough"
+RECORDS_A_VERSION = 1 << 40
+"""Change record ids that one committed version of a store can use."""
 
 
 @dataclass
@@ -182,3 +184,11 @@ def rank_by(df: DataFrame, col: str) -> DataFrame:
     return parts.join(F.broadcast(offsets), "_pid").withColumn(
         "_rank", (F.col("_off") + F.row_number().over(wl) - 1).cast("bigint")
     ).drop("_pid", "_off")
+
+
+def numbered_changes(changes: DataFrame, version: int) -> DataFrame:
+    """Adds ``record_id`` to change records with one mod each: their position by table and
+    key, counted on from the version's first id. A retried run gives the same ids."""
+    keyed = changes.withColumn("_key", F.struct("table_name", F.col("mods")[0]["keys_json"]))
+    return rank_by(keyed, "_key").withColumn(
+        "record_id", F.col("_rank") + F.lit(version * RECORDS_A_VERSION)).drop("_rank", "_key")

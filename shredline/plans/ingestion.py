@@ -16,7 +16,7 @@ from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.plans import common as C
 from shredline.plans import inputs as I
-from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, ingest_batch, seq_batches
+from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, ingest_batch, numbered_changes, seq_batches
 from shredline.session import materialize, new_run_dir
 from shredline.sources.store import TableStore, read_if_present
 from shredline.spec import MappingSpec
@@ -25,7 +25,8 @@ ACCOUNT_COLUMNS = ["customer_id", "account_id", "status", "start_date", "balance
 BATCHES = 10
 
 
-def _customer_run(spark: SparkSession, data_dir: str, rule: str = NEWER_ONLY) -> IngestResult:
+def customer_run(spark: SparkSession, data_dir: str, rule: str = NEWER_ONLY) -> IngestResult:
+    """Ingests the customer topic into its eight tables, from the stored state."""
     spec = I.mapping(spark, data_dir)
     store = TableStore(spark, new_run_dir(spark, "ingest-customers"))
     return ingest_batch(
@@ -41,7 +42,8 @@ def _customer_run(spark: SparkSession, data_dir: str, rule: str = NEWER_ONLY) ->
     )
 
 
-def _product_run(spark: SparkSession, data_dir: str) -> IngestResult:
+def product_run(spark: SparkSession, data_dir: str) -> IngestResult:
+    """Ingests the product topic into its three tables, which start empty."""
     spec = I.mapping(spark, data_dir)
     store = TableStore(spark, new_run_dir(spark, "ingest-products"))
     return ingest_batch(
@@ -57,43 +59,43 @@ def _product_run(spark: SparkSession, data_dir: str) -> IngestResult:
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer topic into the eight customer tables; returns the final Accounts."""
-    return _customer_run(spark, data_dir).tables["Accounts"].select(*ACCOUNT_COLUMNS)
+    return customer_run(spark, data_dir).tables["Accounts"].select(*ACCOUNT_COLUMNS)
 
 
 def ingest_customers_fallthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ingestion where a stale document may pass through a later table's
     entity; returns the final Accounts."""
-    return _customer_run(spark, data_dir, FALLTHROUGH).tables["Accounts"].select(*ACCOUNT_COLUMNS)
+    return customer_run(spark, data_dir, FALLTHROUGH).tables["Accounts"].select(*ACCOUNT_COLUMNS)
 
 
 def ingest_customer_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Devices table customer ingestion leaves."""
-    return _customer_run(spark, data_dir).tables["Devices"]
+    return customer_run(spark, data_dir).tables["Devices"]
 
 
 def ingest_customer_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Tickets table customer ingestion leaves, with each ticket's own date."""
-    return _customer_run(spark, data_dir).tables["Tickets"]
+    return customer_run(spark, data_dir).tables["Tickets"]
 
 
 def ingest_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Usage table customer ingestion leaves."""
-    return _customer_run(spark, data_dir).tables["Usage"]
+    return customer_run(spark, data_dir).tables["Usage"]
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product topic into its three tables; returns the final ProductsProfile."""
-    return _product_run(spark, data_dir).tables["ProductsProfile"]
+    return product_run(spark, data_dir).tables["ProductsProfile"]
 
 
 def ingest_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ProductFeatures table product ingestion leaves."""
-    return _product_run(spark, data_dir).tables["ProductFeatures"]
+    return product_run(spark, data_dir).tables["ProductFeatures"]
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customer ingestion rejected, counted by stage and target table."""
-    return reject_counts(_customer_run(spark, data_dir).rejects)
+    return reject_counts(customer_run(spark, data_dir).rejects)
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:
@@ -103,13 +105,13 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejects of customer ingestion per message, stage and table."""
-    rej = _customer_run(spark, data_dir).rejects
+    rej = customer_run(spark, data_dir).rejects
     return rej.groupBy("seq", "stage", "table_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows customer ingestion rejected for a missing parent row."""
-    rej = _customer_run(spark, data_dir).rejects
+    rej = customer_run(spark, data_dir).rejects
     return rej.where(F.col("stage") == "reference").select("table_name", "seq", "pos")
 
 
@@ -209,34 +211,38 @@ def sink_upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("manufacturer_id", "name", "country", "last_event_ts")
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After customer ingestion, erases the requested customers with every row below
-    them; reports rows deleted and remaining per table and records the DELETEs."""
+def delete_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """After customer ingestion, erases the requested customers with every row below them and
+    commits the tables that are left. Returns the published DELETE records and, per table,
+    the rows deleted and remaining."""
     spec = I.mapping(spark, data_dir)
-    result = _customer_run(spark, data_dir)
+    result = customer_run(spark, data_dir)
     store = result.store
     deletes = I.table(spark, data_dir, "customer_deletes")
     remaining, deleted, rejected = T.cascade_delete(result.tables, spec, "Customers", deletes, "customer_id")
     version = result.version + 1
     summary, changes = [], []
-    commit_ts = F.current_timestamp()
     for t in spec.tables_for(I.CUSTOMER):
         kept = store.write(remaining[t.name], t.name, version)
         gone = deleted[t.name]
-        changes.append(T.change_records(
-            gone.select(*t.key_columns).withColumn("mod_type", F.lit("DELETE")).select(
-                *t.key_columns, "mod_type", *[F.lit(None).alias(c) for c in t.column_names if c not in t.key_columns]),
-            t, commit_ts))
+        erased = gone.select(*t.key_columns, F.lit("DELETE").alias("mod_type"),
+                             *[F.lit(None).alias(c) for c in t.column_names if c not in t.key_columns])
+        changes.append(T.change_records(erased, t, F.current_timestamp()))
         flags = kept.select(F.lit(0).alias("_d")).unionByName(gone.select(F.lit(1).alias("_d")))
         summary.append(flags.agg(
             F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("rows_deleted"),
             F.coalesce(F.sum(1 - F.col("_d")), F.lit(0)).cast("bigint").alias("rows_remaining"),
         ).select(F.lit(t.name).alias("table_name"), "rows_deleted", "rows_remaining"))
-    store.write(reduce(DataFrame.unionByName, changes), "change_feed", version)
+    feed = store.write(numbered_changes(reduce(DataFrame.unionByName, changes), version), "change_feed", version)
     store.write(rejected, "delete_rejects", version)
     store.write(result.checkpoints, "checkpoints", version)  # deletes do not reopen the gate
     store.commit(version)
-    return reduce(DataFrame.unionByName, summary)
+    return feed, reduce(DataFrame.unionByName, summary)
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows deleted and remaining per table after erasing the requested customers."""
+    return delete_customers(spark, data_dir)[1]
 
 
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,10 +250,10 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     table after customer ingestion; the changes are also published as change
     records into the run's change feed."""
     spec = I.mapping(spark, data_dir)
-    result = _customer_run(spark, data_dir)
+    result = customer_run(spark, data_dir)
     t = spec.table("Accounts")
     before = I.table(spark, data_dir, "stored_accounts").select(*t.column_names).dropDuplicates(list(t.key_columns))
     diff = materialize(T.diff_rows(before, result.tables["Accounts"], t))
     store = result.store
-    store.write(T.change_records(diff, t, F.current_timestamp()), "change_feed", result.version)
+    store.write(numbered_changes(T.change_records(diff, t, F.current_timestamp()), result.version), "change_feed", result.version)
     return diff.select("customer_id", "account_id", "mod_type", "status", "start_date", "balance", "last_payment_date")

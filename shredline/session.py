@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 REQUIRED_CONF = {
     # Event times are instants; dates of instants are taken in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # A key given twice in one JSON object keeps its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 RECOMMENDED_CONF = {

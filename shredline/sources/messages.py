@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shredline.functions import variant as V
 
+#: Bytes of a JSON text that surely fit one parsed value, whose own bound is 128 MiB.
+PARSED_WHOLE = 100 << 20
+
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold one JSON array: one row per element, in file order.
 
     ``file_name`` (base name), ``pos`` (0-based) and ``value`` (the element as JSON
     text). A file that is not a JSON array yields nothing. Each file is parsed whole
-    in one task (a JSON array cannot be split), and files are read in parallel.
+    in one task (a JSON array cannot be split), and files are read in parallel. A file
+    too large to be parsed whole stops the job with an error that names it.
     """
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
+    too_large = F.octet_length("value") > PARSED_WHOLE
     raw = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-        F.try_parse_json(F.col("value")).alias("_v"),
+        name.alias("file_name"),
+        F.when(too_large, F.raise_error(F.concat(F.lit("too large to parse as one JSON array, split it: "), name)).cast("variant"))
+        .otherwise(F.try_parse_json(F.col("value"))).alias("_v"),
     )
     return raw.select("file_name", F.posexplode(F.coalesce(V.as_array(F.col("_v")),
                                                            F.array().cast("array<variant>"))).alias("pos", "_e")

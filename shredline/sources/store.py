@@ -13,12 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 COMMITS = "_commits"
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The table at ``path``, or None when nothing was written there yet. Any other fault
     (rights, damaged files, a store that is down) is raised, never taken for an empty state."""
     try:

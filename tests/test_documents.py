@@ -8,6 +8,12 @@ SPEC = MappingSpec.from_dict({"tables": [
 ]})
 
 
+def test_a_message_is_exactly_one_json_value(spark):
+    bodies = ['{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1} x', '{"a": 1, "a": 2}', '{"a": [1, {}]}']
+    msgs = spark.createDataFrame(list(enumerate(bodies)), "seq bigint, value string")
+    assert sorted(r.seq for r in D.parse_documents(msgs).collect()) == [3, 4]
+
+
 def test_parse_control_and_route(spark):
     bodies = [
         b'  {"document_type": "Doc", "id": " 7 ", "created_at": "2026-01-01T00:00:00Z"}\r\n',

@@ -45,6 +45,14 @@ def test_normalize_id(spark):
     assert out == ["A", "7", None, None, None, "true", None, None]
 
 
+def test_long_and_exponent_numbers(spark):
+    d = _docs(spark, '{"i": 12345678901234567890}', '{"i": 10000000000000000000000}', '{"i": 2E1}', '{"i": 2.5E0}', '{"i": 1E300}')
+    v = V.child(F.col("doc"), "i")
+    rows = d.orderBy("seq").select(X.normalize_id(v), X.to_bigint_strict(X.normalize_value(v))).collect()
+    assert [r[0] for r in rows] == ["12345678901234567890", "10000000000000000000000", None, None, None]
+    assert [r[1] for r in rows] == [None, None, 20, None, None]
+
+
 def test_normalize_value(spark):
     d = _docs(spark, {"v": "\t x y  \n"}, {"v": 20.5}, {"v": False}, {"v": {"k": [1, 2]}}, {"v": None}, {})
     out = [r["n"] for r in d.orderBy("seq").select(X.normalize_value(V.child(F.col("doc"), "v")).alias("n")).collect()]
