@@ -38,9 +38,9 @@ LEXICON_WORDS = 1 << 18
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 1 << 17
 #: Documents whose words are looked up together.
-TOGETHER = 1024
+TOGETHER = 512
 #: Words that are merged, or looked up, at a time.
-SLICE = 1 << 14
+SLICE = 1 << 13
 NO_MERGE = 1 << 40
 #: Control characters that ``str.split`` takes for white space and tokenizers do not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
