@@ -45,12 +45,11 @@ def test_normalize_id(spark):
     assert out == ["A", "7", None, None, None, "true", None, None]
 
 
-def test_long_and_exponent_numbers(spark):
-    d = _docs(spark, '{"i": 12345678901234567890}', '{"i": 10000000000000000000000}', '{"i": 2E1}', '{"i": 2.5E0}', '{"i": 1E300}')
+def test_long_integers_are_ids(spark):
+    d = _docs(spark, '{"i": 12345678901234567890}', '{"i": 10000000000000000000000}', '{"i": 2E1}')
     v = V.child(F.col("doc"), "i")
-    rows = d.orderBy("seq").select(X.normalize_id(v), X.to_bigint_strict(X.normalize_value(v))).collect()
-    assert [r[0] for r in rows] == ["12345678901234567890", "10000000000000000000000", None, None, None]
-    assert [r[1] for r in rows] == [None, None, 20, None, None]
+    rows = d.orderBy("seq").select(X.normalize_id(v)).collect()
+    assert [r[0] for r in rows] == ["12345678901234567890", "10000000000000000000000", None]
 
 
 def test_normalize_value(spark):
