@@ -26,10 +26,10 @@ from shredline.operators import documents as D
 from shredline.operators import gate as G
 from shredline.operators import shred as S
 from shredline.operators import tables as T
-from shredline.session import configure, materialize, spread
+from shredline.session import configure, in_parallel, materialize, spread
 from shredline.sources.state import CHECKPOINT_SCHEMA
 from shredline.sources.store import TableStore
-from shredline.spec import MappingSpec, empty_table, typed_schema
+from shredline.spec import MappingSpec, TableSpec, empty_table, typed_schema
 
 REJECT_SCHEMA = "seq bigint, pos int, stage string, table_name string, reason string"
 NEWER_ONLY = "newer_only"
@@ -89,6 +89,15 @@ def reference_rejects(orphans: DataFrame, parent: str | None) -> DataFrame:
                           F.lit(f"missing parent row in {parent}").alias("reason"))
 
 
+def write_levels(spec: MappingSpec, tables: list[TableSpec]) -> list[list[TableSpec]]:
+    """Tables in write order, cut into levels that can be written at once: a table comes in a
+    later level than the earlier tables it refers to."""
+    level: dict[str, int] = {}
+    for t in tables:
+        level[t.name] = max((level[p] + 1 for p, _, _ in T.reference_checks(spec, t) if p in level), default=0)
+    return [[t for t in tables if level[t.name] == n] for n in range(max(level.values(), default=-1) + 1)]
+
+
 def ingest_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -127,28 +136,30 @@ def ingest_batch(
     own = docs.where(F.col("routed_type") == document_type).join(admitted.select("seq"), "seq", "left_semi")
     adm_docs = materialize(own.select("seq", "doc", "event_ts"))
 
-    rejects = [message_rejects(docs)]
+    shredded = S.shred_document_tables(adm_docs, spec, document_type, materialize=materialize)
+    # Materialised: it feeds the row count, the reference check, the merge and the rejects,
+    # and re-deriving it four times costs more than one write.
+    checked = in_parallel(lambda t: materialize(T.validate(shredded[t.name], t)), tables_spec)
+    validated = {t.name: rows for t, rows in zip(tables_spec, checked)}
+
+    order = [t.name for t in tables_spec]
     after: dict[str, DataFrame] = {}
-    order = []
-    shredded = []
-    shredded_tables = S.shred_document_tables(adm_docs, spec, document_type, materialize=materialize)
-    for t in tables_spec:
-        rows = shredded_tables[t.name]
-        # Materialised: it feeds the row count, the reference check, the merge and
-        # the rejects, and re-deriving it four times costs more than one write.
-        validated = materialize(T.validate(rows, t))
-        shredded.append(validated.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows"))
-        ok = T.passing(validated)
-        parents = {**before, **after}
-        valid, orphans = T.check_references(ok, spec, t, parents)
-        merged = T.merge_upsert(before[t.name], valid, t)
-        after[t.name] = store.write(merged, t.name, version)
-        rejects.append(schema_rejects(validated))
-        rejects.append(reference_rejects(orphans, t.parent_table))
-        order.append(t.name)
-
-    rej = store.write(reduce(DataFrame.unionByName, rejects), "rejects", version)
-    store.write(reduce(DataFrame.unionByName, shredded), "shredded_rows", version)
+    rejects = [message_rejects(docs), *map(schema_rejects, checked)]
+
+    def upsert(t: TableSpec) -> tuple[DataFrame, DataFrame]:
+        # tables later in the write order count as they were before the batch
+        parents = before | {name: after[name] for name in order[:order.index(t.name)] if name in after}
+        valid, orphans = T.check_references(T.passing(validated[t.name]), spec, t, parents)
+        return store.write(T.merge_upsert(before[t.name], valid, t), t.name, version), orphans
+
+    for level in write_levels(spec, tables_spec):
+        for t, (table, orphans) in zip(level, in_parallel(upsert, level)):
+            after[t.name] = table
+            rejects.append(reference_rejects(orphans, t.parent_table))
+
+    counts = [validated[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in order]
+    rej, _ = in_parallel(lambda part: store.write(reduce(DataFrame.unionByName, part[1]), part[0], version),
+                         [("rejects", rejects), ("shredded_rows", counts)])
     if stop_after_tables:
         return IngestResult(version, after, rej, checkpoints, admitted, order, store)
     cps = store.write(G.checkpoint_advance(checkpoints, admitted.select("entity_name", "event_ts")), "checkpoints", version)

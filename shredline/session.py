@@ -11,9 +11,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
+JOBS_AT_ONCE = 8
+
 REQUIRED_CONF = {
     # Event times are instants; dates of instants are taken in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -93,6 +101,17 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_parallel(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Runs a Spark job for each item, several at once, and returns their results in order.
+    Jobs that do not need each other then share the cluster instead of queueing for it."""
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPoolExecutor(min(JOBS_AT_ONCE, len(items))) as pool:
+        waiting = [pool.submit(inheritable_thread_target(lambda item=item: job(item))) for item in items]
+        return [w.result() for w in waiting]
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin repartitions ``df`` when its scan yields fewer partitions than the
     cluster has task slots (e.g. one large single-row-group file), so parsing runs on
