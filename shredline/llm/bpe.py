@@ -42,6 +42,7 @@ TOGETHER = 512
 #: Words that are merged, or looked up, at a time.
 SLICE = 1 << 13
 NO_MERGE = 1 << 40
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 #: Control characters that ``str.split`` takes for white space and tokenizers do not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -202,6 +203,7 @@ def word_counts(docs: DataFrame, definition: str) -> DataFrame:
 def build_lexicon(docs: DataFrame, definition: str, size: int = LEXICON_WORDS) -> str:
     """Compiles the ``size`` most frequent words of ``docs`` with their ids and hands the
     file to every executor, later ones included. Answers its name there."""
+    bound_batches(docs.sparkSession)
     bpe = _bpe(definition)
     rows = word_counts(docs, definition).where("n > 1").orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()
     words = sorted(w.encode() for w in rows["word"].to_pylist() if w not in bpe.special)
@@ -286,6 +288,13 @@ def round_trip_digests(text, definition: str, lexicon: str):
     return F.arrow_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hands rows to Python in batches of ``BATCH_BYTES`` from now on, unless the session has a
+    bound of its own. Spark's usual batch, ten thousand rows, can fill an executor with texts."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def tokenize_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with the column ids (replaced if there is one). ``tokenizer`` is the JSON file's path."""
     with open(tokenizer, encoding="utf-8") as f:
