@@ -139,7 +139,7 @@ def ingest_batch(
     shredded = S.shred_document_tables(adm_docs, spec, document_type, materialize=materialize)
     # Materialised: it feeds the row count, the reference check, the merge and the rejects,
     # and re-deriving it four times costs more than one write.
-    checked = in_parallel(lambda t: materialize(T.validate(shredded[t.name], t)), tables_spec)
+    checked = in_parallel(spark, lambda t: materialize(T.validate(shredded[t.name], t)), tables_spec)
     validated = {t.name: rows for t, rows in zip(tables_spec, checked)}
 
     order = [t.name for t in tables_spec]
@@ -153,12 +153,12 @@ def ingest_batch(
         return store.write(T.merge_upsert(before[t.name], valid, t), t.name, version), orphans
 
     for level in write_levels(spec, tables_spec):
-        for t, (table, orphans) in zip(level, in_parallel(upsert, level)):
+        for t, (table, orphans) in zip(level, in_parallel(spark, upsert, level)):
             after[t.name] = table
             rejects.append(reference_rejects(orphans, t.parent_table))
 
     counts = [validated[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in order]
-    rej, _ = in_parallel(lambda part: store.write(reduce(DataFrame.unionByName, part[1]), part[0], version),
+    rej, _ = in_parallel(spark, lambda part: store.write(reduce(DataFrame.unionByName, part[1]), part[0], version),
                          [("rejects", rejects), ("shredded_rows", counts)])
     if stop_after_tables:
         return IngestResult(version, after, rej, checkpoints, admitted, order, store)

@@ -101,14 +101,14 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_parallel(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Runs a Spark job for each item, several at once, and returns their results in order.
     Jobs that do not need each other then share the cluster instead of queueing for it."""
     items = list(items)
     if not items:
         return []
     with ThreadPoolExecutor(min(JOBS_AT_ONCE, len(items))) as pool:
-        waiting = [pool.submit(inheritable_thread_target(lambda item=item: job(item))) for item in items]
+        waiting = [pool.submit(inheritable_thread_target(spark)(lambda item=item: job(item))) for item in items]
         return [w.result() for w in waiting]
 
 
