@@ -1,32 +1,29 @@
-"""Removal of repeated line runs by a suffix array over line sequences.
-
-A document is a sequence of lines; every position in it begins a suffix. The suffixes are
-sorted by prefix doubling: their order by one line gives the order by two, that the order
-by four, and so on, each step being one sort of the distinct prefix pairs. Suffixes that
-share a prefix stand next to each other and form an interval. In each interval the copy
-that comes first (smallest doc_id, then text, then position) keeps its lines; the lines
-that the later copies cover are deleted. Together, the covered lines are exactly the
-maximal repeated runs.
-
-How long a prefix has to be depends on its words: a run counts once it holds ``min_words``
-words. One full line is usually enough, while very short lines ("Yes.", "}") have to recur
-together with their neighbours. Only repeated prefixes that are still too short go into
-the next step, so the steps shrink quickly.
+"""Removal of repeated line runs.
+
+A run of lines counts once it holds ``min_words`` words. The copy that comes first (smallest
+doc_id, then text, then position) keeps its lines; later copies lose them. What is deleted
+are exactly the maximal runs that also stand earlier, short and blank lines included.
+
+To find them it is enough to look at the shortest runs that count: for every line, the one
+that begins with it and the one that ends with it. Each line of a longer repeated run lies
+in one of these that is inside the run, and so is repeated with it. A line has two such runs
+at most, however long the repeated run is, so copies are found in one grouping.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shredline.llm.words import pieces, word_hashes, word_spans
 from shredline.session import materialize
 
 MIN_WORDS = 3
-WORD, SPACES = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]"
 #: Stands for a missing doc_id, which so comes after all others.
 LAST_ID = (1 << 63) - 1
 DOC = ["id", "text_key"]
@@ -37,36 +34,64 @@ def _document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.xxhash64("text")]
 
 
+def shortest_runs(raw: np.ndarray, at: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """The runs of lines that hold ``min_words`` words and lose that with their last line, or
+    with their first: text, first line, line after the last, and a hash of the run's bytes."""
+    breaks = np.flatnonzero(raw == 10)
+    # every text has one line more than line feeds; lines are numbered over all texts
+    n_breaks = np.searchsorted(breaks, at)
+    bounds = n_breaks + np.arange(len(at))
+    text = np.repeat(np.arange(len(at) - 1), np.diff(bounds))
+    begin, end = np.empty(bounds[-1], np.int64), np.empty(bounds[-1], np.int64)
+    first, last = np.zeros(bounds[-1], bool), np.zeros(bounds[-1], bool)
+    first[bounds[:-1]], last[bounds[1:] - 1] = True, True
+    begin[first], begin[~first] = at[:-1], breaks + 1
+    end[last], end[~last] = at[1:], breaks
+    starts, _, _ = word_spans(raw, at)
+    before, upto = np.searchsorted(starts, begin), np.searchsorted(starts, end)
+    line = np.arange(len(begin))
+    stop = np.searchsorted(upto, before + min_words)
+    start = np.searchsorted(before, upto - min_words, side="right") - 1
+    ahead, back = stop < bounds[text + 1], start >= bounds[text]
+    # a run that both rules give is taken once
+    back[back] = stop[start[back]] != line[back]
+    a, b = np.concatenate([line[ahead], start[back]]), np.concatenate([stop[ahead], line[back]])
+    return text[a], a - bounds[text[a]], b + 1 - bounds[text[a]], word_hashes(raw, begin[a], end[b])
+
+
+def _covered(runs: pa.Array) -> pa.Array:
+    """The line numbers that each row's runs cover."""
+    def lines(found: pa.StructArray) -> np.ndarray:
+        line, stop = (found.field(c).to_numpy() for c in ("line", "stop"))
+        depth = np.zeros(stop.max() + 1, np.int64)
+        np.add.at(depth, line, 1)
+        np.add.at(depth, stop, -1)
+        return np.flatnonzero(np.cumsum(depth))
+
+    return pa.array([lines(r.values) for r in runs], pa.list_(pa.int32()))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Columns id, text_key, lines: the line numbers (from 0) of every document that belong
     to a later copy of a run with at least ``min_words`` words."""
-    lines = F.posexplode(F.split("text", "\n")).alias("line", "content")
-    suffixes = materialize(docs.select(*[c.alias(n) for c, n in zip(_document_key(), DOC)], lines).select(
-        *DOC, "line", F.xxhash64("content").alias("head"), F.lit(0).cast("long").alias("tail"),
-        # counted up to min_words only: a sum of such counts reaches it whenever the true one does
-        F.size(F.filter(F.split("content", SPACES, min_words + 2), lambda w: w != "")).alias("words")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = batch.column("id").to_numpy(), batch.column("text_key").to_numpy()
+            for row, raw, at in pieces(batch.column("text")):
+                text, line, stop, content = shortest_runs(raw, at, min_words)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids[row + text]), pa.array(keys[row + text]), pa.array(line.astype(np.int32)),
+                    pa.array(stop.astype(np.int32)), pa.array(content.view(np.int64))], [*DOC, "line", "stop", "content"])
+
+    runs = materialize(docs.select(*[c.alias(n) for c, n in zip(_document_key(), DOC)], "text").mapInArrow(
+        run, "id long, text_key long, line int, stop int, content long"))
     position = F.struct(*DOC, "line")
-    covered, length = [], 1
-    while True:
-        intervals = materialize(
-            suffixes.groupBy("head", "tail")
-            .agg(F.count("*").alias("copies"), F.min(position).alias("first")).where("copies > 1")
-            .select("head", "tail", "first").orderBy("head", "tail")
-            .withColumn("rank", F.monotonically_increasing_id()))
-        ranked = materialize(suffixes.join(intervals, ["head", "tail"])
-                             .select(*DOC, "line", "words", "rank", (position > F.col("first")).alias("later")))
-        covered.append(ranked.where(F.col("later") & (F.col("words") >= min_words)).select(
-            *DOC, F.explode(F.sequence("line", F.col("line") + F.lit(length - 1))).alias("line")))
-        if ranked.where(F.col("words") < min_words).isEmpty():
-            break
-        # the order by twice the length: own rank, then the rank of the suffix `length` lines on
-        ahead = W.partitionBy(*DOC).orderBy("line").rangeBetween(length, length)
-        suffixes = (ranked.withColumn("tail", F.max("rank").over(ahead))
-                    .withColumn("more", F.max("words").over(ahead))
-                    .where((F.col("words") < min_words) & F.col("tail").isNotNull())
-                    .select(*DOC, "line", F.col("rank").alias("head"), "tail", (F.col("words") + F.col("more")).alias("words")))
-        length *= 2
-    return reduce(DataFrame.union, covered).groupBy(*DOC).agg(F.collect_set("line").alias("lines"))
+    firsts = materialize(runs.groupBy("content").agg(F.count("*").alias("copies"), F.min(position).alias("first"))
+                         .where("copies > 1").select("content", "first"))
+    later = runs.join(firsts, "content").where(position > F.col("first"))
+    covered = F.arrow_udf(_covered, "array<int>")
+    return later.groupBy(*DOC).agg(F.collect_list(F.struct("line", "stop")).alias("runs")).select(*DOC, covered("runs").alias("lines"))
 
 
 def _without(texts: pa.Array, lines: pa.Array) -> pa.Array:

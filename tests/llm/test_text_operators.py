@@ -143,7 +143,28 @@ def test_bit_sliced_distances():
 
 def test_line_dedup_keeps_first_copies(docs):
     left = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).where("doc_id in (1, 2, 6, 7, 8, 9, 10)").collect()}
-    assert left == {1: LONG, 6: "", 7: None, 8: " \t\n ", 9: "One line here.\nYes.\nanother", 10: "Yes."}
+    assert left == {1: LONG, 6: "", 7: None, 8: " \t\n ", 9: "One line here.\nYes.\nanother"}
+
+
+def test_line_dedup_deletes_whole_runs(spark):
+    long = "a line of many words"
+    texts = [f"Title\n\n{long}\nYes.\n}}", f"Title\n\n{long}\nYes.\n}}", "a\nb\nc\nd", "x\na\nb\nc\n\ny", f"new\n\n{long}\n\n\nYes.\n}}",
+             "a\nb\na\nb\na\nb", "one two\n \nthree\n\n", "one two\n \nthree\n\nfour", f"{long}\n{long}\n{long}", "\n\n", "", "é ü\nö\r\nx", "é ü\nö\r\ny"]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        rows, gone = text.split("\n"), set()
+        for a in range(len(rows)):
+            for b in range(a + 1, len(rows) + 1):
+                run = tuple(rows[a:b])
+                if len(words("\n".join(run))) >= 3:
+                    if run in seen:
+                        gone.update(range(a, b))
+                    seen.add(run)
+        if gone:
+            want[i] = sorted(gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.id: sorted(r.lines) for r in lines.repeated_lines(docs).collect()} == want
+    assert 1 not in {r.doc_id for r in lines.drop_repeated_lines(docs).collect()}
 
 
 @pytest.mark.parametrize("operator", [
