@@ -1,13 +1,15 @@
-"""Repeated passages by a sparse suffix array.
-
-Only the suffixes that begin at an anchor (see ``anchors``) are kept, a few in a hundred
-words. Every passage of ``PASSAGE`` words holds one, at the same place in each copy. Sorted
-by their text, the copies of a passage stand side by side; each suffix is compared with its
-neighbours from other documents, and the match is extended to the right and to the left.
-Overlapping matches of a document join into one passage of full length.
-
-The sort is spread over tasks by ranges, so a passage that very many documents share is
-cut into several tasks; the suffixes at the cuts are compared afterwards.
+"""Repeated passages, found as groups of suffixes that agree in ``PASSAGE`` words.
+
+A passage repeats where a window of ``PASSAGE`` words also begins in another document. All
+suffixes that begin with the same window form one interval of the sorted suffixes; its two
+smallest doc_ids tell every document in it which other one comes first. Overlapping windows
+of a document join into one passage of full length.
+
+Anchors (see ``anchors``) leave out the windows that cannot repeat, and cut texts into
+stretches of windows with one anchor. Equal windows have equal anchors. So copies of a
+whole stretch are merged first, and only where an anchor has different stretches are their
+windows looked at one by one. Intervals are reduced before they are dealt to tasks, so a
+passage that very many documents share does not fill one task.
 """
 
 from __future__ import annotations
@@ -21,111 +23,92 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shredline.llm.anchors import LAST_ID, keyed, shared_anchors, window_anchors
-from shredline.llm.words import gram_hashes, pieces, word_hashes, word_spans
+from shredline.llm.words import gram_hashes, pieces, run_hashes, word_hashes, word_spans
 from shredline.session import materialize
 
 PASSAGE = 50
 GRAM = 8
-#: Words around an anchor that a window with it can hold.
-LEFT, RIGHT = PASSAGE - GRAM, PASSAGE
-#: Neighbours on either side that a suffix is compared with. The order goes by the text to the
-#: right; a copy that agrees more to the left may stand a few places off.
-NEAREST = 8
-COLUMNS = ["key", "id", "at", "anchor", "right", "left"]
-SUFFIX = "key long, id long, at int, anchor long, right binary, left binary"
-#: A match, or (without n) a suffix at the edge of a task's range.
-MATCH = f"{SUFFIX}, start int, n int, other long"
-
-
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text on both sides of every shared anchor, 32 bits a word, the left side reversed."""
+STRETCH = "key long, id long, start int, anchor long, content long, windows array<long>"
+#: Windows ``first`` to ``last`` of a stretch, and the two smallest doc_ids that have one of them.
+RANGES = "array<struct<first: int, last: int, a: long, b: long>>"
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of windows with one shared anchor, each window as a hash of its words."""
     for batch in batches:
         keys, ids, wanted = batch.column("key").to_numpy(), batch.column("id").to_numpy(), batch.column("anchors")
         for row, raw, at in pieces(batch.column("text")):
             starts, ends, bounds = word_spans(raw, at)
             words = word_hashes(raw, starts, ends)
-            grams = np.maximum(gram_hashes(words, GRAM), np.uint64(1))
             anchor = window_anchors(words, bounds, PASSAGE, GRAM)
-            short = (words >> np.uint64(32)).astype(">u4")
-            out: list[tuple] = []
-            for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist()), row):
-                own = np.intersect1d(anchor[a:b], wanted[i].values.to_numpy().view(np.uint64))
-                for p in np.flatnonzero(np.isin(grams[a:b], own)).tolist():
-                    q = a + p
-                    out.append((keys[i], ids[i], p, grams[q].astype(np.int64), short[q:min(b, q + RIGHT)].tobytes(),
-                                short[max(a, q - LEFT):q][::-1].tobytes()))
-            if out:
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], COLUMNS)
-
-
-def _common(sides: list[bytes], width: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Equal words at the beginning of the sides ``a`` and ``b``."""
-    size = np.array([len(s) // 4 for s in sides])
-    table = np.frombuffer(b"".join(s.ljust(4 * width, b"\0") for s in sides), ">u4").reshape(-1, width)
-    equal = np.logical_and.accumulate(table[a] == table[b], axis=1).sum(1)
-    return np.minimum(equal, np.minimum(size[a], size[b]))
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares sorted suffixes with the nearest ones of other documents on either side."""
-    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("at", pa.int32()), ("anchor", pa.int64()), ("right", pa.binary()),
-                        ("left", pa.binary()), ("start", pa.int32()), ("n", pa.int32()), ("other", pa.int64())])
-    last: pa.Table | None = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        edge = [table.slice(0, 1)] if last is None else []
-        table = table if last is None else pa.concat_tables([last, table])
-        ids, anchor, at = (table[c].to_numpy() for c in ("id", "anchor", "at"))
-        right, left = table["right"].to_pylist(), table["left"].to_pylist()
-        n = len(ids)
-        first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-        run = np.repeat(np.arange(len(first)), np.diff(np.append(first, n)))
-        past = np.append(first, n)
-        pairs = []
-        for step in range(1, NEAREST + 1):
-            up, down = np.flatnonzero(run + step < len(first)), np.flatnonzero(run >= step)
-            pairs += [(up, first[run[up] + step]), (down, past[run[down] - step + 1] - 1)]
-        a, b = (np.concatenate(x) for x in zip(*pairs))
-        fine = (anchor[a] == anchor[b]) & (ids[a] != ids[b])
-        a, b = a[fine], b[fine]
-        after, before = _common(right, RIGHT, a, b), _common(left, LEFT, a, b)
-        hit = after + before >= PASSAGE
-        a, b, after, before = a[hit], b[hit], after[hit], before[hit]
-        found = table.select(["key", "id", "at", "anchor"]).take(a)
-        none = pa.nulls(len(a), pa.binary())
-        yield from pa.table([*found.columns, none, none, pa.array((at[a] - before).astype(np.int32)), pa.array((after + before).astype(np.int32)),
-                             pa.array(ids[b])], schema=schema).to_batches()
-        last = table.take(past[1:][-NEAREST:] - 1)  # these meet the next batch
-        for e in edge:
-            yield from _edges(e, schema)
-    if last is not None:
-        yield from _edges(last, schema)
-
-
-def _edges(rows: pa.Table, schema: pa.Schema) -> list[pa.RecordBatch]:
-    blank = [pa.nulls(rows.num_rows, t) for t in (pa.int32(), pa.int32(), pa.int64())]
-    return pa.table([*rows.select(COLUMNS).columns, *blank], schema=schema).to_batches()
+            doc = np.repeat(np.arange(row, row + len(at) - 1), np.diff(bounds))
+            edge = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])])[:len(anchor)])
+            runs = np.searchsorted(doc[edge], np.arange(row, row + len(at)))
+            shared = np.zeros(len(edge), bool)
+            for i, (a, b) in enumerate(zip(runs, runs[1:]), row):
+                shared[a:b] = np.isin(anchor[edge[a:b]].view(np.int64), wanted[i].values.to_numpy())
+            first, size = edge[shared], np.diff(np.append(edge, len(anchor)))[shared]
+            upto = np.cumsum(size)
+            windows = gram_hashes(words, PASSAGE)[np.repeat(first - upto + size, size) + np.arange(int(size.sum()))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys[doc[first]]), pa.array(ids[doc[first]]), pa.array((first - bounds[doc[first] - row]).astype(np.int32)),
+                pa.array(anchor[first].view(np.int64)), pa.array(run_hashes(words, first, first + size + PASSAGE - 1).view(np.int64)),
+                pa.ListArray.from_arrays(np.concatenate([[0], upto]).astype(np.int32), pa.array(windows.view(np.int64))),
+            ], ["key", "id", "start", "anchor", "content", "windows"])
+
+
+def _two_smallest(rows: DataFrame, by: str, *others: str) -> DataFrame:
+    """For each value of ``by`` the two smallest doc_ids in the columns a and b of its rows,
+    where a < b in each row or b is null. Tasks drop all larger ones before they exchange rows."""
+    ranked = rows.withColumn("place", F.dense_rank().over(W.partitionBy(by).orderBy("a"))).where("place <= 2")
+    second = F.when(F.col("place") == 2, F.col("a")).otherwise(F.col("b"))
+    return ranked.groupBy(by).agg(*[F.first(c).alias(c) for c in others], F.min("a").alias("a"), F.min(second).alias("b"))
+
+
+def _ranges(found: pa.Array) -> pa.Array:
+    """Joins neighbouring windows of each row's stretch."""
+    sizes = np.diff(found.offsets.to_numpy())
+    row = np.repeat(np.arange(len(found)), sizes)
+    at, a, b = (found.flatten().field(c).to_numpy() for c in ("at", "a", "b"))
+    order = np.lexsort((at, row))
+    row, at, a, b = row[order], at[order], a[order], b[order]
+    first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)])[:len(row)])
+    last = np.append(first[1:], len(row)) - 1
+    least = np.minimum.reduceat(a, first)
+    second = np.minimum.reduceat(np.where(a != np.repeat(least, last - first + 1), a, b), first)
+    ranges = pa.StructArray.from_arrays([pa.array(c) for c in (at[first], at[last], least, second)], ["first", "last", "a", "b"])
+    return pa.ListArray.from_arrays(np.searchsorted(row[first], np.arange(len(found) + 1)).astype(np.int32), ranges)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Columns doc_id, start_word, n_words, other_doc_id, is_copy: the passages of at least
     ``PASSAGE`` words that a document shares with others.
 
-    other_doc_id is the smallest doc_id among the compared copies; is_copy says that it comes
-    before the document's own. A missing doc_id counts as larger than all others and comes
-    out as null. Null, empty and short texts have no passages; repeats inside one document
-    do not count, and neither do repeated rows."""
+    other_doc_id is the smallest doc_id among all other documents that share a window of the
+    passage; is_copy says that it comes before the document's own. A missing doc_id counts
+    as larger than all others and comes out as null. Null, empty and short texts have no
+    passages; repeats inside one document do not count, and neither do repeated rows."""
     texts = keyed(docs)
     wanted = shared_anchors(texts, PASSAGE, GRAM)
-    suffixes = texts.join(wanted.hint("shuffle_hash"), "key").select("key", "id", "text", "anchors").mapInArrow(_suffixes, SUFFIX)
-    order = ["anchor", "right", "left", "id", "at"]
-    found = materialize(materialize(suffixes).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, MATCH))
-    # NEAREST + 1 rows from each task at most
-    edges = found.where("n is null").select(*COLUMNS).coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours, MATCH)
-    matches = found.union(edges).where("n is not null").select("key", "id", "start", (F.col("start") + F.col("n")).alias("stop"), "other")
+    stretches = materialize(texts.join(wanted.hint("shuffle_hash"), "key").select("key", "id", "text", "anchors").mapInArrow(_stretches, STRETCH))
+    distinct = materialize(_two_smallest(
+        stretches.select("content", "anchor", "windows", F.col("id").alias("a"), F.lit(None).cast("long").alias("b")), "content", "anchor", "windows")
+        .withColumn("n", F.size("windows")))
+    # where all documents agree in the whole stretch of an anchor, so do they in its windows
+    differing = materialize(distinct.groupBy("anchor").agg(F.min("content").alias("x"), F.max("content").alias("y")).where("x < y").select("anchor"))
+    # merged at any size: which side is small enough to broadcast changes with the input
+    differing = differing.hint("merge")
+    whole = distinct.where("b is not null").select("anchor", "content", "n", "a", "b").join(differing, "anchor", "left_anti").select(
+        "content", F.array(F.struct(F.lit(0).alias("first"), (F.col("n") - 1).alias("last"), "a", "b")).cast(RANGES).alias("ranges"))
+    mixed = materialize(distinct.select("anchor", "content", "windows", "a", "b").join(differing, "anchor", "left_semi"))
+    intervals = materialize(_two_smallest(mixed.select(F.explode(F.array_distinct("windows")).alias("window"), "a", "b"), "window").where("b is not null"))
+    joined_windows = F.arrow_udf(_ranges, RANGES)
+    parts = (mixed.select("content", F.posexplode("windows").alias("at", "window")).join(intervals, "window")
+             .groupBy("content").agg(F.collect_list(F.struct("at", "a", "b")).alias("found")).select("content", joined_windows("found").alias("ranges")))
+    matches = stretches.select("content", "key", "id", "start").join(materialize(whole.union(parts)), "content").select(
+        "key", "id", F.col("start").alias("from"), F.inline("ranges")).select(
+        "key", "id", (F.col("from") + F.col("first")).alias("start"), (F.col("from") + F.col("last") + PASSAGE).alias("stop"),
+        F.when(F.col("a") == F.col("id"), F.col("b")).otherwise(F.col("a")).alias("other"))
     by_start = W.partitionBy("key", "id").orderBy("start", "stop")
     reached = F.max("stop").over(by_start.rowsBetween(W.unboundedPreceding, -1))
     fresh = F.when(F.col("start") <= reached, 0).otherwise(1)

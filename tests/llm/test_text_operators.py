@@ -96,6 +96,39 @@ def test_suffix_array_finds_long_passages_only(docs):
     assert found[2][0].n_words == 400 and found[2][0].is_copy and not found[1][0].is_copy
 
 
+def shared_passages(texts):
+    """Every passage of 50 words and more that other documents have, by plain loops."""
+    last, having = 1 << 62, {}
+    docs = {(last if i is None else i, t) for i, t in texts}
+    for i, text in docs:
+        w = words(text)
+        for k in range(len(w) - 49):
+            having.setdefault(tuple(w[k:k + 50]), set()).add(i)
+    found = []
+    for i, text in docs:
+        w, joined = words(text), []
+        for k in range(len(w) - 49):
+            others = having[tuple(w[k:k + 50])] - {i}
+            if others and joined and k <= joined[-1][1]:
+                joined[-1][1:] = k + 50, min(joined[-1][2], *others)
+            elif others:
+                joined.append([k, k + 50, min(others)])
+        found += [(None if i == last else i, a, b - a, None if o == last else o, o < i) for a, b, o in joined]
+    return Counter(found)
+
+
+def test_shared_passages_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    fresh = lambda n: " ".join(f"u{x}" for x in rng.integers(0, 1 << 40, n))
+    common, phrase, pair = fresh(60), fresh(30), fresh(25)
+    texts = TEXTS + [(100 + i, f"{fresh(30)} {common} {fresh(30)}") for i in range(300)]
+    # two documents share 55 words, of which 300 others have 30
+    texts += [(500 + i, f"{fresh(40)} {phrase} {fresh(40)}") for i in range(300)]
+    texts += [(900 + i, f"{fresh(40)} {pair} {phrase} {fresh(40)}") for i in range(2)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    assert Counter(tuple(r) for r in suffixes.repeated_passages(docs).collect()) == shared_passages(texts)
+
+
 def test_rule_statistics_equal_brute_force(docs):
     want = Counter()
     for i, text in TEXTS:
