@@ -50,17 +50,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     staged = docs.withColumn("__words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
     count = F.size("__words")
-    # Three-word windows in one number each, hash before position; sorted, equal windows
-    # become neighbours. The position takes as many low bits as the text's size needs.
-    bits = F.length(F.bin(count))
-    packed = F.when(count >= 3, F.transform(F.sequence(F.lit(1), count - 2), lambda i: F.call_function(
-        "shiftleft", F.xxhash64(F.get("__words", i - 1), F.get("__words", i), F.get("__words", i + 1)), F.col("__bits")).bitwiseOR(i.cast("long"))))
-    staged = staged.withColumn("__bits", F.coalesce(bits, F.lit(1)))
-    staged = staged.withColumn("__windows", F.sort_array(F.coalesce(packed, F.expr("cast(array() as array<bigint>)"))))
-    same = lambda a, b: F.coalesce(F.call_function("shiftright", a.bitwiseXOR(b), F.col("__bits")) == 0, F.lit(False))
-    found = F.filter("__windows", lambda w, i: same(w, F.get("__windows", i - 1)) | same(w, F.get("__windows", i + 1)))
-    position = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__bits")) - 1
-    staged = staged.withColumn("__found", F.sort_array(F.transform(found, lambda w: w.bitwiseAND(position))))
+    # Three-word windows as hash and position; sorted, equal windows become neighbours.
+    windows = F.when(count >= 3, F.transform(F.sequence(F.lit(1), count - 2), lambda i: F.struct(
+        F.xxhash64(F.get("__words", i - 1), F.get("__words", i), F.get("__words", i + 1)).alias("hash"), i.alias("at"))))
+    staged = staged.withColumn("__windows", F.sort_array(F.coalesce(windows, F.expr("cast(array() as array<struct<hash: bigint, at: int>>)"))))
+    same = lambda w, i: F.coalesce(w["hash"] == F.get("__windows", i)["hash"], F.lit(False))
+    found = F.filter("__windows", lambda w, i: same(w, i - 1) | same(w, i + 1))
+    staged = staged.withColumn("__found", F.sort_array(F.transform(found, lambda w: w["at"])))
     # a window adds the words that the one before it does not cover
     covered = F.aggregate(
         F.transform("__found", lambda at, i: F.least(F.lit(3), F.coalesce(at - F.get("__found", i - 1), F.lit(3)))),
@@ -73,7 +69,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": covered,
     }
-    staged = staged.withColumns(stats).drop("__words", "__bits", "__windows", "__found")
+    staged = staged.withColumns(stats).drop("__words", "__windows", "__found")
     return staged.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                              | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 

@@ -142,6 +142,13 @@ def test_rule_statistics_equal_brute_force(docs):
     assert Counter(tuple(r) for r in got.collect()) == want
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # the 64-bit hashes of the first and the fourth window agree in their lower 44 bits
+    text = "q1476337 a b q1755160 a b" + " de" * (1 << 19)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert rules.text_statistics(docs).first().n_repeat_words == 1 << 19
+
+
 def test_rules_are_learned_from_cells():
     over = rules.Condition("repeat_share", 0.5, True, 0)
     cells = [{f: 0 for f in rules.FEATURES} | {"repeat_share": b, "prune": p, "bad": 10 * b, "good": 90 * (1 - b)} for b in (0, 1) for p in (True, False)]
