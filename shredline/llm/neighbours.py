@@ -117,6 +117,20 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def in_blocks(filed: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries by leaf, block and part. A leaf's vectors are cut into blocks and its
+    queries into parts, of about ``BLOCK`` rows each; every block meets every part once."""
+    visiting = asked.select("query_id", "query", F.explode("leaves").alias("leaf"))
+    pieces = lambda rows, name: rows.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK).alias(name))
+    sizes = F.broadcast(pieces(filed, "blocks").join(pieces(visiting.select("leaf"), "parts"), "leaf"))  # one row a leaf
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    points = filed.join(sizes, "leaf").select(
+        "leaf", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), each("parts").alias("part"), "vec_id", "embedding")
+    queries = visiting.join(sizes, "leaf").select(
+        "leaf", each("blocks").alias("block"), F.pmod(F.xxhash64("query_id"), F.col("parts")).alias("part"), "query_id", "query")
+    return points, queries
+
+
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """Columns query_id, rank, vec_id, score: the ``k`` nearest vectors found for each query.
 
@@ -136,21 +150,16 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = NEIGHBOURS,
     filed = materialize(usable.withColumn("leaf", leaf_of("embedding")))
     visits = _calibrated_visits(filed, tree, order, k, recall)
 
-    # a leaf is cut into blocks of vectors, and its queries into blocks as well
-    sizes = filed.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK).alias("blocks"))  # one row a leaf
-    points = filed.join(F.broadcast(sizes), "leaf").select(
-        "leaf", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), "vec_id", "embedding")
     leaves = F.arrow_udf(lambda v: pa.array([tree.best_first(q, visits) for q in _matrix(v)], pa.list_(pa.int64())), "array<long>")
-    asked = filed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode(leaves("embedding")).alias("leaf"))
-    asked = asked.join(F.broadcast(sizes), "leaf").select(
-        "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "query_id", "query")
+    asked = materialize(filed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), leaves("embedding").alias("leaves")))
+    points, queries = in_blocks(filed, asked)
 
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
         if not points.num_rows or not queries.num_rows:
             return nearest(np.empty(0), np.empty((0, 1)), np.empty(0), np.empty((0, 1)), k)
         return nearest(points["vec_id"].to_numpy(), _matrix(points["embedding"]), queries["query_id"].to_numpy(), _matrix(queries["query"]), k)
 
-    found = points.groupBy("leaf", "block").cogroup(asked.groupBy("leaf", "block")).applyInArrow(search, FOUND)
+    found = points.groupBy("leaf", "block", "part").cogroup(queries.groupBy("leaf", "block", "part")).applyInArrow(search, FOUND)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 

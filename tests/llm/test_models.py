@@ -56,3 +56,15 @@ def test_neighbours_recall_and_ties(spark):
         hits.append(len(set(np.lexsort((np.arange(900), -score))[:10].tolist()) & set(got[q])))
     assert np.mean(hits) >= 9 and set(got) == set(range(0, 900, 20)) and all(len(v) == 10 for v in got.values())
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
+
+
+def test_leaves_are_searched_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    filed = spark.range(500).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"), F.lit(7).cast("long").alias("leaf"))
+    asked = spark.range(1000, 1800).select(F.col("id").alias("query_id"), F.array(F.lit(1.0)).alias("query"), F.array(F.lit(7).cast("long")).alias("leaves"))
+    points, queries = neighbours.in_blocks(filed, asked)
+    group = ["leaf", "block", "part"]
+    for rows in (points, queries):
+        assert max(r["count"] for r in rows.groupBy(*group).count().collect()) < 200
+    pairs = points.join(queries, group).select("vec_id", "query_id")
+    assert pairs.count() == pairs.distinct().count() == 500 * 800
