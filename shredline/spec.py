@@ -197,7 +197,8 @@ class MappingSpec:
         "is_repeated", "repeated_path", "enabled", "parent_table", "key_columns",
         "fields"}]}``. ``fields`` is either ``{column: path}`` or a list of
         ``{name, path, type, max_length, key, required, default, references}``.
-        ``primary_key`` is the gate key path (a list of fields means "never gates"). It says
+        Without ``repeated_path``, a repeated table reads the array that its first field's path
+        begins with. ``primary_key`` is the gate key path (a list of fields means "never gates"). It says
         nothing about the table's own key, which ``key_columns`` or the fields' ``key`` marks
         have to name: without it, distinct rows of one entity would merge.
         """
@@ -210,6 +211,9 @@ class MappingSpec:
             # unless the table is repeated (then it is the element's own date).
             if not t.get("is_repeated"):
                 fields = [f for f in fields if not (f.get("name") == EVENT_TIME_FIELD and f.get("path") == EVENT_TIME_FIELD)]
+            repeated_path = t.get("repeated_path")
+            if t.get("is_repeated") and not repeated_path and fields:
+                repeated_path = (fields[0].get("path") or "").split(".")[0] or None
             gate = t.get("primary_key")
             by_name = {f.get("name"): f.get("path") for f in fields}
             keys = tuple(t.get("key_columns") or [f["name"] for f in fields if f.get("key")])
@@ -243,7 +247,7 @@ class MappingSpec:
                     write_order=t.get("write_order"),
                     gate_key_path=gate,
                     is_repeated=bool(t.get("is_repeated", False)),
-                    repeated_path=t.get("repeated_path"),
+                    repeated_path=repeated_path,
                     enabled=bool(t.get("enabled", True)),
                     parent_table=t.get("parent_table"),
                     key_columns=keys,

@@ -109,3 +109,9 @@ tables:
     p, f = spec.tables_for("D")
     assert p.gate_key_path == "product.id" and p.column_names == ["pid"] and p.key_columns == ("pid",)
     assert f.is_repeated and f.repeated_path == "product.features"
+
+
+def test_repeated_path_defaults_to_the_first_fields_array():
+    table = {"name": "Usage", "document_type": "D", "is_repeated": True, "key_columns": ["day"], "fields": {"day": "usage.day", "id": "customer.id"}}
+    paths = [MappingSpec.from_dict({"tables": [t]}).tables[0].repeated_path for t in (table, table | {"repeated_path": "plan.usage"})]
+    assert paths == ["usage", "plan.usage"]
