@@ -140,7 +140,7 @@ class Bpe:
         if hard.any():
             # contractions and rare scripts: the library knows their rules
             where = np.flatnonzero(hard)
-            text = self.tokenizer.normalizer.normalize_str(" ".join([words[i] for i in where]))
+            text = " ".join([words[i] for i in where])  # normal form and lower case already
             found = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
             spaces = np.cumsum(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
             word_of = np.concatenate([word_of, where[spaces[[at for _, (at, _) in found]]]])
