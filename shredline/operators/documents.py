@@ -118,29 +118,40 @@ def route_document_type(docs: DataFrame, spec: MappingSpec) -> DataFrame:
     return r.select("seq", F.col("routed_type").alias("document_type"), "primary_id")
 
 
-def with_event_time(docs: DataFrame) -> DataFrame:
-    """Adds ``time_status`` ('ok', 'no_zone', 'invalid') and ``event_ts`` (UTC instant,
-    set only when ok) from the root ``created_at``."""
-    text = V.as_string(V.child(F.col("doc"), EVENT_TIME_FIELD))
-    return docs.withColumn("_t", text).select(
-        "*",
-        X.event_time_status(F.col("_t")).alias("time_status"),
-        X.parse_instant(F.col("_t")).alias("event_ts"),
-    ).drop("_t")
+def with_event_time(docs: DataFrame, spec: MappingSpec | None = None) -> DataFrame:
+    """Adds the event times of documents, read where the mapping's gating tables keep them
+    (without a mapping, and by default, in the root's ``created_at``).
+
+    ``event_times`` has a UTC instant for every path of ``spec.event_time_paths``, NULL where
+    there is none. ``event_ts`` is the first of them. ``time_status`` is 'no_zone' if a time
+    that counts for the document's type lacks a zone, else 'ok' or 'invalid'."""
+    paths = spec.event_time_paths if spec else [EVENT_TIME_FIELD]
+    d = V.resolve_paths(docs, [(f"_time{i}", p.removeprefix("$."), V.FIRST_ELEMENT, None) for i, p in enumerate(paths)])
+    d = d.withColumns({f"_time{i}": V.as_string(F.col(f"_time{i}")) for i in range(len(paths))})
+    no_zone = F.lit(False)
+    for i, path in enumerate(paths):
+        missing = X.event_time_status(F.col(f"_time{i}")) == "no_zone"
+        if len(paths) > 1:
+            missing = missing & F.col("routed_type").isin([t.document_type for t in spec.gating_tables if t.event_time_path == path])
+        no_zone = no_zone | F.coalesce(missing, F.lit(False))
+    d = d.withColumn("event_times", F.array(*[X.parse_instant(F.col(f"_time{i}")) for i in range(len(paths))])).withColumn("_no_zone", no_zone)
+    first = F.coalesce(*[F.col("event_times")[i] for i in range(len(paths))])
+    status = F.when(F.col("_no_zone"), "no_zone").when(first.isNotNull(), "ok").otherwise("invalid")
+    return d.withColumns({"time_status": status, "event_ts": first}).drop("_no_zone", *[f"_time{i}" for i in range(len(paths))])
 
 
 def prepare_documents(messages: DataFrame, spec: MappingSpec, value_col: str = "value") -> DataFrame:
     """One row per message with everything later stages need.
 
     Columns added: ``body``, ``parse_status``, ``doc``, ``document_type``,
-    ``routed_type``, ``time_status``, ``event_ts`` and ``stage``: NULL for a usable
+    ``routed_type``, ``time_status``, ``event_ts``, ``event_times`` and ``stage``: NULL for a usable
     document, 'parse', 'route' or 'time' for a rejected message, 'control' for the
     control message.
     """
     c = classify_messages(messages, value_col)
     c = c.withColumn("document_type", V.as_string(V.child(F.col("doc"), "document_type")))
     c = route_documents(c, spec)
-    c = with_event_time(c)
+    c = with_event_time(c, spec)
     stage = (
         F.when(F.col("parse_status") == CONTROL, F.lit("control"))
         .when(F.col("parse_status") != DOCUMENT, F.lit("parse"))

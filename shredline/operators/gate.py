@@ -27,21 +27,21 @@ CHECKPOINT_SCHEMA = "entity_name string, last_timestamp timestamp"
 
 
 def with_candidates(docs: DataFrame, spec: MappingSpec) -> DataFrame:
-    """Adds ``candidates``: ``array<struct<table_name, entity_name>>`` of the tables
-    that can gate each document, in ascending write order.
+    """Adds ``candidates``: ``array<struct<table_name, entity_name, event_ts>>`` of the
+    tables that can gate each document, in ascending write order, each with the event time
+    at its own ``event_time_path``.
 
-    ``docs`` needs ``doc``, ``routed_type``, ``time_status`` and ``event_ts``. A
-    document whose time has no zone is removed; one with an unparseable or missing
-    time gets no candidates. A table qualifies when it is enabled, of the document's
+    ``docs`` needs ``doc``, ``routed_type``, ``time_status`` and ``event_times``. A
+    document whose time has no zone is removed; a table whose time is unparseable or
+    missing is no candidate. A table qualifies when it is enabled, of the document's
     type, has a gate key path whose value (first-element rule) is truthy, and, for a
     repeated table, its repeated path holds a non-empty list. The entity name is
     ``<table>_<key>`` with the key as text (strings untrimmed).
     """
     d = docs.where(F.col("routed_type").isNotNull() & (F.col("time_status") != "no_zone"))
-    gating = [t for t in spec.enabled_tables if t.gate_key_path]
-    empty = F.array().cast("array<struct<table_name:string,entity_name:string>>")
+    gating, times = spec.gating_tables, spec.event_time_paths
     if not gating:
-        return d.withColumn("candidates", empty)
+        return d.withColumn("candidates", F.array().cast("array<struct<table_name:string,entity_name:string,event_ts:timestamp>>"))
     requests = []
     for i, t in enumerate(gating):
         requests.append((f"_gk{i}", t.gate_key_path, V.FIRST_ELEMENT, None))
@@ -55,23 +55,24 @@ def with_candidates(docs: DataFrame, spec: MappingSpec) -> DataFrame:
         ok = (F.col("routed_type") == F.lit(t.document_type)) & V.is_truthy(key, F.col(f"_gkk{i}"))
         if t.is_repeated and t.repeated_path:
             ok = ok & F.coalesce(F.size(V.as_array(F.col(f"_rp{i}"))) > 0, F.lit(False))
-        entity = F.concat(F.lit(t.name + "_"), V.as_text(key))
-        items.append(F.when(ok, F.struct(F.lit(t.name).alias("table_name"), entity.alias("entity_name"))))
+        entity, event_ts = F.concat(F.lit(t.name + "_"), V.as_text(key)), F.col("event_times")[times.index(t.event_time_path)]
+        items.append(F.when(ok & event_ts.isNotNull(), F.struct(
+            F.lit(t.name).alias("table_name"), entity.alias("entity_name"), event_ts.alias("event_ts"))))
     arr = F.filter(F.array(*items), lambda x: x.isNotNull())
     temps = [r[0] for r in requests] + [f"_gkk{i}" for i in range(len(gating))]
-    return d.withColumn("candidates", F.when(F.col("time_status") == "ok", arr).otherwise(empty)).drop(*temps)
+    return d.withColumn("candidates", arr).drop(*temps)
 
 
 def gate_candidates(docs_with_candidates: DataFrame) -> DataFrame:
     """One row per (document, candidate): ``seq, rank, table_name, entity_name, event_ts``."""
     return docs_with_candidates.select(
-        "seq", "event_ts", F.posexplode("candidates").alias("_pos", "_c")
+        "seq", F.posexplode("candidates").alias("_pos", "_c")
     ).select(
         "seq",
         (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_c.table_name").alias("table_name"),
         F.col("_c.entity_name").alias("entity_name"),
-        "event_ts",
+        F.col("_c.event_ts").alias("event_ts"),
     )
 
 
@@ -83,7 +84,7 @@ def first_candidates(docs_with_candidates: DataFrame) -> DataFrame:
         "seq",
         first["table_name"].alias("table_name"),
         first["entity_name"].alias("entity_name"),
-        "event_ts",
+        first["event_ts"].alias("event_ts"),
     )
 
 
@@ -161,7 +162,7 @@ def admit_fallthrough(
     Returns ``seq, admitted_by, entity_name, event_ts``.
     """
     admitted = None
-    order = [t.name for t in spec.enabled_tables if t.gate_key_path]
+    order = [t.name for t in spec.gating_tables]
     for name in order:
         c = candidates.where(F.col("table_name") == name).select("seq", "entity_name", "event_ts")
         if admitted is not None:

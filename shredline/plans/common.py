@@ -10,7 +10,7 @@ from shredline.plans import inputs as I
 from shredline.session import materialize, spread
 from shredline.spec import MappingSpec
 
-DOC_COLUMNS = ["seq", "doc", "document_type", "routed_type", "time_status", "event_ts", "stage", "parse_status"]
+DOC_COLUMNS = ["seq", "doc", "document_type", "routed_type", "time_status", "event_ts", "event_times", "stage", "parse_status"]
 
 
 def prepared(spark: SparkSession, data_dir: str, topic: str = "customer_messages",
@@ -43,9 +43,9 @@ def admitted_newer(spark: SparkSession, data_dir: str, docs: DataFrame, spec: Ma
 
 
 def admitted_documents(docs: DataFrame, admitted: DataFrame, document_type: str) -> DataFrame:
-    """``seq, doc, event_ts`` of admitted documents of one type."""
+    """``seq, doc, event_ts`` of admitted documents of one type, with the time that admitted them."""
     return (
         docs.where(F.col("routed_type") == document_type)
-        .join(admitted.select("seq"), "seq", "left_semi")
-        .select("seq", "doc", "event_ts")
+        .select("seq", "doc")
+        .join(admitted.select("seq", "event_ts"), "seq")
     )

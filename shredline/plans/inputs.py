@@ -28,6 +28,23 @@ DECLARED = {
     "customer_deletes": DELETES_SCHEMA,
 }
 
+MAPPING_PATHS_SQL = """
+WITH fields AS (
+  SELECT DISTINCT table_name, column_name, ordinal, source_path FROM column_map WHERE source_path IS NOT NULL
+), paths AS (
+  SELECT table_name, first(source_path ORDER BY ordinal, column_name) AS first_path,
+         first(source_path ORDER BY ordinal) FILTER (column_name = 'created_at') AS exact,
+         first(source_path ORDER BY ordinal, column_name) FILTER (contains(lower(column_name), 'created_at')) AS alike
+  FROM fields GROUP BY table_name
+)
+SELECT t.table_name, coalesce(exact, alike, 'created_at') AS event_time_path, coalesce(is_repeated, false) AS is_repeated,
+       CASE WHEN is_repeated THEN coalesce(nullif(repeated_path, ''),
+         split_part(CASE WHEN starts_with(first_path, '$.') THEN substr(first_path, 3) ELSE first_path END, '.', 1)) END AS repeated_path
+FROM table_map t LEFT JOIN paths p USING (table_name)
+WHERE coalesce(enabled, true)
+"""
+"""Where each enabled table's event time and rows are read (DuckDB)."""
+
 CUSTOMER = "CustomerProfile"
 PRODUCT = "ProductProfile"
 
@@ -44,3 +61,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def mapping(spark: SparkSession, data_dir: str) -> MappingSpec:
     """The mapping spec held in the folder's ``table_map`` and ``column_map``."""
     return MappingSpec.from_tables(table(spark, data_dir, "table_map"), table(spark, data_dir, "column_map"))
+
+
+def load_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each enabled table's documents keep their event time, and which array gives a
+    repeated table its rows."""
+    rows = [(t.name, t.event_time_path, t.is_repeated, t.repeated_path) for t in mapping(spark, data_dir).enabled_tables]
+    return spark.createDataFrame(rows, "table_name string, event_time_path string, is_repeated boolean, repeated_path string")

@@ -13,7 +13,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, functions as F
 
 EVENT_TIME_FIELD = "created_at"
-"""Root key that carries a document's event time."""
+"""Field that carries a document's event time, and where to read it if no field says so."""
+
+
+def event_time_path(fields: list[tuple[str, str | None]]) -> str:
+    """Where a table's documents keep their event time, from its ``(name, path)`` fields: the
+    path of ``created_at``, else that of the first field with this text in its name."""
+    mapped = [(name, path) for name, path in fields if path is not None]
+    exact = [path for name, path in mapped if name == EVENT_TIME_FIELD]
+    alike = [path for name, path in mapped if EVENT_TIME_FIELD in name.lower()]
+    return [*exact, *alike, EVENT_TIME_FIELD][0]
+
+
+def array_path(given: str | None, fields: list[tuple[str, str | None]]) -> str | None:
+    """The array that gives a repeated table its rows: as given, else the one that the first
+    field's path begins with."""
+    mapped = [path for _, path in fields if path is not None]
+    return given or (mapped[0].removeprefix("$.").split(".")[0] if mapped else None)
 
 
 @dataclass(frozen=True)
@@ -54,6 +70,7 @@ class TableSpec:
     parent_table: str | None
     key_columns: tuple[str, ...]
     columns: tuple[ColumnSpec, ...] = field(default_factory=tuple)
+    event_time_path: str = EVENT_TIME_FIELD
 
     @property
     def column_names(self) -> list[str]:
@@ -121,6 +138,16 @@ class MappingSpec:
                 seen.append(t.document_type)
         return seen
 
+    @property
+    def gating_tables(self) -> list[TableSpec]:
+        """Enabled tables that can gate a document, parents first."""
+        return [t for t in self.enabled_tables if t.gate_key_path]
+
+    @property
+    def event_time_paths(self) -> list[str]:
+        """The distinct places where gating tables read a document's event time."""
+        return list(dict.fromkeys(t.event_time_path for t in self.gating_tables)) or [EVENT_TIME_FIELD]
+
     def children(self, name: str) -> list[TableSpec]:
         return [t for t in self.tables if t.parent_table == name]
 
@@ -173,6 +200,8 @@ class MappingSpec:
             )
         tables = []
         for r in trows:
+            columns = tuple(cols.get(r["table_name"], []))
+            fields = [(c.name, c.path) for c in columns]
             tables.append(
                 TableSpec(
                     name=r["table_name"],
@@ -180,11 +209,12 @@ class MappingSpec:
                     write_order=r["write_order"],
                     gate_key_path=r["gate_key_path"],
                     is_repeated=bool(r["is_repeated"]),
-                    repeated_path=r["repeated_path"],
+                    repeated_path=array_path(r["repeated_path"], fields) if r["is_repeated"] else None,
                     enabled=True if r["enabled"] is None else bool(r["enabled"]),
                     parent_table=r["parent_table"],
                     key_columns=tuple(r["key_columns"]),
-                    columns=tuple(sorted(cols.get(r["table_name"], []), key=lambda c: c.ordinal)),
+                    columns=columns,
+                    event_time_path=event_time_path(fields),
                 )
             )
         return MappingSpec(tuple(sorted(tables, key=_order_key)))
@@ -197,8 +227,7 @@ class MappingSpec:
         "is_repeated", "repeated_path", "enabled", "parent_table", "key_columns",
         "fields"}]}``. ``fields`` is either ``{column: path}`` or a list of
         ``{name, path, type, max_length, key, required, default, references}``.
-        Without ``repeated_path``, a repeated table reads the array that its first field's path
-        begins with. ``primary_key`` is the gate key path (a list of fields means "never gates"). It says
+        Event time and array are found by ``event_time_path`` and ``array_path``. ``primary_key`` is the gate key path (a list of fields means "never gates"). It says
         nothing about the table's own key, which ``key_columns`` or the fields' ``key`` marks
         have to name: without it, distinct rows of one entity would merge.
         """
@@ -207,13 +236,11 @@ class MappingSpec:
             fields = t.get("fields", {})
             if isinstance(fields, dict):
                 fields = [{"name": k, "path": v} for k, v in fields.items()]
-            # A root-level created_at field only carries the event time; it is not stored
-            # unless the table is repeated (then it is the element's own date).
+            named = [(f["name"], f.get("path")) for f in fields if f.get("name")]
+            # created_at only carries the event time; it is not stored unless the table is
+            # repeated (then it is the element's own date).
             if not t.get("is_repeated"):
-                fields = [f for f in fields if not (f.get("name") == EVENT_TIME_FIELD and f.get("path") == EVENT_TIME_FIELD)]
-            repeated_path = t.get("repeated_path")
-            if t.get("is_repeated") and not repeated_path and fields:
-                repeated_path = (fields[0].get("path") or "").split(".")[0] or None
+                fields = [f for f in fields if f.get("name") != EVENT_TIME_FIELD]
             gate = t.get("primary_key")
             by_name = {f.get("name"): f.get("path") for f in fields}
             keys = tuple(t.get("key_columns") or [f["name"] for f in fields if f.get("key")])
@@ -247,11 +274,12 @@ class MappingSpec:
                     write_order=t.get("write_order"),
                     gate_key_path=gate,
                     is_repeated=bool(t.get("is_repeated", False)),
-                    repeated_path=repeated_path,
+                    repeated_path=array_path(t.get("repeated_path"), named) if t.get("is_repeated") else None,
                     enabled=bool(t.get("enabled", True)),
                     parent_table=t.get("parent_table"),
                     key_columns=keys,
                     columns=tuple(columns),
+                    event_time_path=event_time_path(named),
                 )
             )
         return MappingSpec(tuple(sorted(tables, key=_order_key)))

@@ -3,12 +3,12 @@
 import duckdb
 import pytest
 
-from shredline.plans import changes, documents, gating
+from shredline.plans import changes, documents, gating, inputs
 
 
 def _duck(small_dir, sql):
     con = duckdb.connect()
-    for t in ("change_records", "gate_checkpoints", "customer_messages"):
+    for t in ("change_records", "gate_checkpoints", "customer_messages", "table_map", "column_map"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()
 
@@ -17,9 +17,10 @@ def _duck(small_dir, sql):
     (changes.cdc_filter_system_tables, changes.SYSTEM_TABLE_FILTER_SQL, ["record_id", "table_name"]),
     (changes.cdc_explode_mods, changes.EXPLODED_MODS_SQL, ["record_id", "mod_index", "keys_json", "new_values_json"]),
     (gating.source_checkpoints, gating.STORED_CHECKPOINTS_SQL, ["entity_name"]),
+    (inputs.load_mapping, inputs.MAPPING_PATHS_SQL, ["table_name", "event_time_path", "is_repeated", "repeated_path"]),
     (documents.split_control_messages, documents.CONTROL_SPLIT_SQL, ["seq", "kind"]),
 ])
 def test_matches_duckdb(spark, small_dir, job, sql, cols):
-    got = sorted(tuple(r) for r in job(spark, small_dir).select(*cols).collect())
+    got = sorted((tuple(r) for r in job(spark, small_dir).select(*cols).collect()), key=repr)
     rows = _duck(small_dir, f"SELECT {', '.join(cols)} FROM ({sql})")
-    assert got == sorted(tuple(r) for r in rows)
+    assert got == sorted((tuple(r) for r in rows), key=repr)
