@@ -10,7 +10,9 @@ itself, so the export needs no shuffle beyond removing repeated deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shredline.functions import values as X
 from shredline.spec import MappingSpec, TableSpec, spark_type
@@ -195,3 +197,47 @@ def replay_log(log: DataFrame, table: TableSpec) -> DataFrame:
         F.col("_del").isNull() | (ordv > F.col("_del")))
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordv)).alias(c) for c in vcols]
     return live.groupBy(*keys).agg(*aggs).select(*table.column_names)
+
+
+def state_history(log: DataFrame, table: TableSpec, block_seconds: int = 86400) -> DataFrame:
+    """The periods in which a row of a replayed log (see ``replay_log``) stayed as it was:
+    ``valid_from``, ``valid_to`` (NULL: still so) and the table's columns.
+
+    Changes of one commit time count together. Periods of a key never overlap; a deleted row
+    has none until it is set again, with nothing carried over.
+
+    For each column the latest value so far is a running maximum of (change, value), and so is
+    the latest delete; a value counts if it is later than that. Maxima of whole blocks of time
+    are carried over to the next block, so a key with very many changes is split over tasks."""
+    keys = list(table.key_columns)
+    values = [c for c in table.column_names if c not in keys]
+    change = F.struct("record_timestamp", "record_id", "mod_index")
+    sets = F.col("mod_type") != "DELETE"
+    latest = {"_gone": F.when(~sets, change), "_set": F.when(sets, change)} | {
+        f"_{i}": F.when(sets & F.col(c).isNotNull(), F.struct(change.alias("at"), F.col(c).alias("value"))) for i, c in enumerate(values)}
+    rows = log.dropna(subset=keys).where(F.col("mod_type").isin("INSERT", "UPDATE", "DELETE"))
+    rows = rows.groupBy(*keys, F.col("record_timestamp").alias("valid_from")).agg(*[F.max(v).alias(n) for n, v in latest.items()])
+    rows = rows.withColumn("_block", F.floor(F.unix_seconds("valid_from") / block_seconds))
+
+    blocks = rows.groupBy(*keys, "_block").agg(*[F.max(n).alias(n) for n in latest])
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*keys, "_block", *[F.max(n).over(earlier).alias(f"{n}_block") for n in latest])
+    before = Window.partitionBy(*keys, "_block").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.join(blocks, [*keys, "_block"]).withColumns({f"{n}_before": F.greatest(F.max(n).over(before), f"{n}_block") for n in latest})
+    rows = rows.withColumns({n: F.greatest(n, f"{n}_before") for n in latest})
+
+    def state(when: str) -> list[Column]:
+        """Whether the row is there, and its values."""
+        gone = F.col(f"_gone{when}")
+        there = lambda at: at.isNotNull() & (gone.isNull() | (at > gone))
+        return [there(F.col(f"_set{when}"))] + [F.when(there(F.col(f"_{i}{when}.at")), F.col(f"_{i}{when}.value")) for i in range(len(values))]
+
+    differs = reduce(lambda a, b: a | b, [~new.eqNullSafe(old) for new, old in zip(state(""), state("_before"))])
+    there, *now = state("")
+    turns = rows.where(differs).select(*keys, "_block", "valid_from", there.alias("_there"), *[v.alias(c) for v, c in zip(now, values)])
+
+    firsts = turns.groupBy(*keys, "_block").agg(F.min("valid_from").alias("_first"))
+    firsts = firsts.select(*keys, "_block", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block")).alias("_next"))
+    following = F.lead("valid_from").over(Window.partitionBy(*keys, "_block").orderBy("valid_from"))
+    periods = turns.join(firsts, [*keys, "_block"]).withColumn("valid_to", F.coalesce(following, "_next"))
+    return periods.where("_there").select(*keys, "valid_from", "valid_to", *values)

@@ -93,7 +93,8 @@ def check_references(
 ) -> tuple[DataFrame, DataFrame]:
     """Splits rows into (valid, orphans). A row is an orphan when a reference whose
     columns are all set finds no matching parent row; a reference with a NULL column
-    is exempt. ``parents`` maps table name to its current stored rows."""
+    is exempt. ``parents`` maps table name to its stored rows, or cells where keys are
+    referred to; rows may repeat a key."""
     valid = rows
     orphans = None
     for ptable, child_cols, parent_cols in reference_checks(spec, table):
@@ -149,6 +150,47 @@ def merge_upsert(stored: DataFrame, batch: DataFrame, table: TableSpec) -> DataF
     return merged.select(*cols)
 
 
+def cells(rows: DataFrame, table: TableSpec, batch: int = -1) -> DataFrame:
+    """The table's rows with every value as a cell: the value after what decides whether it
+    stays, i.e. batch, event time, seq and element position. NULLs give no cell.
+
+    Cells of one key and column merge by taking the greatest, in any order and any grouping.
+    Batches that share a number merge by event time alone, so how the input was cut does not
+    matter. Rows without event times (a table from elsewhere) come before all others."""
+    order = [F.lit(batch).cast("bigint").alias("batch")]
+    order += [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c)
+              for c, kind in (("event_ts", "timestamp"), ("seq", "bigint"), ("pos", "int"))]
+    return rows.select(*table.key_columns, *[
+        F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))).alias(c) for c in _value_columns(table)])
+
+
+def merge_cells(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """One row of cells for each key. Tasks merge what they have before rows are exchanged."""
+    values = [F.max(c).alias(c) for c in _value_columns(table)]
+    keys = rows.groupBy(*table.key_columns)
+    return keys.agg(*values) if values else rows.select(*table.key_columns).distinct()
+
+
+def current_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """The plain table that rows of cells add up to."""
+    merged = merge_cells(rows, table)
+    return merged.select(*[F.col(c) if c in table.key_columns else F.col(f"{c}.value").alias(c) for c in table.column_names])
+
+
+def merged_changes(stored: DataFrame, batch: DataFrame, table: TableSpec) -> DataFrame:
+    """What merging the cells of ``batch`` into those of ``stored`` changes, one row for each
+    changed key: ``mod_type`` INSERT or UPDATE and the new values. One aggregation gives a key's
+    old and new row; keys that the batch does not have are not read."""
+    keys, values = list(table.key_columns), _value_columns(table)
+    touched = stored.join(batch.select(*keys), keys, "left_semi").withColumn("_old", F.lit(True))
+    both = touched.unionByName(batch.withColumn("_old", F.lit(False)))
+    merged = both.groupBy(*keys).agg(
+        F.max("_old").alias("_old"), *[F.max(c).alias(c) for c in values], *[F.max(F.when(F.col("_old"), F.col(c))).alias(f"_old_{c}") for c in values])
+    changed = reduce(lambda x, y: x | y, [~F.col(f"{c}.value").eqNullSafe(F.col(f"_old_{c}.value")) for c in values], F.lit(False))
+    return merged.where(~F.col("_old") | changed).select(
+        *keys, F.when(F.col("_old"), "UPDATE").otherwise("INSERT").alias("mod_type"), *[F.col(f"{c}.value").alias(c) for c in values])
+
+
 VERSION_PREFIX = "_v_"
 
 

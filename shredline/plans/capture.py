@@ -1,7 +1,7 @@
 """Changes of every table that a run altered, published as change records and exported
 to one change log per table.
 
-A run's tables before and after it are compared by key. Each changed row becomes one
+A run's new rows are merged with the stored rows of their keys. Each changed row becomes one
 change record in the layout that the change export reads, so ingestion, capture, export
 and replay form a closed loop: replaying a table's log over the table from before the
 run gives the table after it.
@@ -20,18 +20,14 @@ from shredline.plans.ingest import IngestResult, numbered_changes
 from shredline.plans.ingestion import customer_run, delete_customers, product_run
 from shredline.session import materialize, new_run_dir
 from shredline.sources import changes as L
-from shredline.spec import MappingSpec, TableSpec, empty_table, spark_type
+from shredline.spec import MappingSpec, TableSpec, spark_type
 
 
-def captured(before: dict[str, DataFrame], result: IngestResult, spec: MappingSpec) -> DataFrame:
-    """Change records of every table of ``result``; tables not in ``before`` were empty."""
-    spark = result.rejects.sparkSession
-    changes = []
-    for name, after in result.tables.items():
-        t = spec.table(name)
-        old = before[name].select(*t.column_names).dropDuplicates(list(t.key_columns)) if name in before else empty_table(spark, t)
-        changes.append(T.change_records(T.diff_rows(old, after, t), t, F.current_timestamp()))
-    return reduce(DataFrame.unionByName, changes)
+def captured(result: IngestResult, spec: MappingSpec) -> DataFrame:
+    """Change records of every table that a batch wrote to."""
+    return reduce(DataFrame.unionByName, [
+        T.change_records(T.merged_changes(result.stored[t.name], written, t), t, F.current_timestamp())
+        for t, written in ((spec.table(name), written) for name, written in result.written.items())])
 
 
 def export(records: DataFrame, spec: MappingSpec, root: str) -> dict[str, DataFrame]:
@@ -59,7 +55,7 @@ def ingest_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     captured and exported. Returns the rows of all change logs."""
     spec = I.mapping(spark, data_dir)
     customers, products = customer_run(spark, data_dir), product_run(spark, data_dir)
-    changes = captured({"Accounts": I.table(spark, data_dir, "stored_accounts")}, customers, spec).unionByName(captured({}, products, spec))
+    changes = captured(customers, spec).unionByName(captured(products, spec))
     feed = customers.store.write(numbered_changes(changes, customers.version), "change_feed", customers.version)
     logs = export(feed, spec, new_run_dir(spark, "service-export"))
     return all_logs(logs, spec.tables_for(I.CUSTOMER) + spec.tables_for(I.PRODUCT))

@@ -7,8 +7,9 @@ One call ingests one batch of messages for one document type:
 3. shred admitted documents into each table of the type, parents first;
 4. validate types, keys and lengths (rejects: schema);
 5. check references against parents *after* their own upsert (rejects: reference);
-6. merge accepted rows into the stored table, a NULL never overwriting a value;
-7. write rejects, then the advanced checkpoints, then the commit marker.
+6. append each key's accepted values to the stored table, tables in write order; a reader
+   merges them with what is there, a NULL never overwriting a value;
+7. write rejects, then the entities' new checkpoints, then the commit marker.
 
 Every stage is a DataFrame transformation; the batch shuffles once for the gate and
 once per table for the merge. Admitted documents are materialised once so the
@@ -27,9 +28,8 @@ from shredline.operators import gate as G
 from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.session import configure, in_parallel, materialize, spread
-from shredline.sources.state import CHECKPOINT_SCHEMA
 from shredline.sources.store import TableStore
-from shredline.spec import MappingSpec, TableSpec, empty_table, typed_schema
+from shredline.spec import MappingSpec, TableSpec, empty_table
 
 REJECT_SCHEMA = "seq bigint, pos int, stage string, table_name string, reason string"
 NEWER_ONLY = "newer_only"
@@ -40,15 +40,54 @@ RECORDS_A_VERSION = 1 << 40
 
 @dataclass
 class IngestResult:
-    """Tables and state after one committed batch (read back from the store)."""
+    """One committed batch, and tables and state after it."""
 
     version: int
     tables: dict[str, DataFrame]
     rejects: DataFrame
     checkpoints: DataFrame
     admitted: DataFrame
-    written_order: list[str] = field(default_factory=list)
     store: TableStore | None = None
+    stored: dict[str, DataFrame] = field(default_factory=dict)
+    """Cells of every table before the batch."""
+    written: dict[str, DataFrame] = field(default_factory=dict)
+    """Cells that the batch added."""
+
+
+@dataclass
+class Served:
+    """The tables and gate state that a store serves for one document type. They begin with
+    ``initial_tables`` and ``initial_checkpoints``; tables not given begin empty."""
+
+    store: TableStore
+    spec: MappingSpec
+    document_type: str
+    initial_tables: dict[str, DataFrame] = field(default_factory=dict)
+    initial_checkpoints: DataFrame | None = None
+
+    def cells(self, t: TableSpec, version: int | None) -> DataFrame:
+        """A table's cells after a version (None: before the first)."""
+        initial = self.initial_tables.get(t.name)
+        initial = empty_table(self.store.spark, t) if initial is None else initial.select(*t.column_names)
+        return self.store.rows(t.name, T.cells(initial, t), version)
+
+    def table(self, name: str, version: int | None) -> DataFrame:
+        t = self.spec.table(name)
+        return T.current_rows(self.cells(t, version), t)
+
+    def tables(self, version: int | None) -> dict[str, DataFrame]:
+        return {t.name: self.table(t.name, version) for t in self.spec.tables_for(self.document_type)}
+
+    def checkpoints(self, version: int | None) -> DataFrame:
+        """The latest admitted time of every entity."""
+        initial = G.empty_checkpoints(self.store.spark) if self.initial_checkpoints is None else self.initial_checkpoints
+        initial = initial.select("entity_name", "last_timestamp")
+        return self.store.rows("checkpoints", initial, version).groupBy("entity_name").agg(F.max("last_timestamp").alias("last_timestamp"))
+
+    def rebase(self, version: int) -> None:
+        """Writes full copies of all tables and of the gate state."""
+        merged = {t.name: T.merge_cells(self.cells(t, version), t) for t in self.spec.tables_for(self.document_type)}
+        self.store.rebase(merged | {"checkpoints": self.checkpoints(version)}, version)
 
 
 def message_rejects(docs: DataFrame) -> DataFrame:
@@ -91,10 +130,12 @@ def reference_rejects(orphans: DataFrame, parent: str | None) -> DataFrame:
 
 def write_levels(spec: MappingSpec, tables: list[TableSpec]) -> list[list[TableSpec]]:
     """Tables in write order, cut into levels that can be written at once: a table comes in a
-    later level than the earlier tables it refers to."""
+    later level than the earlier tables it refers to, and one without a parent after all
+    earlier tables."""
     level: dict[str, int] = {}
     for t in tables:
-        level[t.name] = max((level[p] + 1 for p, _, _ in T.reference_checks(spec, t) if p in level), default=0)
+        earlier = [level[p] for p, _, _ in T.reference_checks(spec, t) if p in level] if t.parent_table else list(level.values())
+        level[t.name] = max(earlier, default=-1) + 1
     return [[t for t in tables if level[t.name] == n] for n in range(max(level.values(), default=-1) + 1)]
 
 
@@ -109,62 +150,59 @@ def ingest_batch(
     initial_checkpoints: DataFrame | None = None,
     rule: str = NEWER_ONLY,
     stop_after_tables: bool = False,
+    newest_first: bool = False,
 ) -> IngestResult:
     """Ingests one batch of messages and commits it as ``version``.
 
-    State comes from the newest committed batch before ``version``, else from
-    ``initial_tables`` / ``initial_checkpoints`` (tables not given start empty).
+    State comes from the committed batches before ``version`` on top of ``initial_tables`` and
+    ``initial_checkpoints`` (tables not given start empty). Only rows of the batch are written.
+    Later batches win over earlier ones; with ``newest_first`` the event time alone decides,
+    so that rows shared by several entities do not depend on the batches.
     ``stop_after_tables`` ends the batch after the table writes, before checkpoints
     and commit, as a crash there would; rerunning the batch then redoes it.
     """
     configure(spark)
-    initial_tables = initial_tables or {}
-    tables_spec = spec.tables_for(document_type)
-    prev = store.last_committed(before=version)
-    if prev is None:
-        before = {t.name: (initial_tables[t.name].select(*t.column_names) if t.name in initial_tables
-                           else empty_table(spark, t)) for t in tables_spec}
-        checkpoints = initial_checkpoints if initial_checkpoints is not None else G.empty_checkpoints(spark)
-    else:
-        before = {t.name: store.read(t.name, prev, typed_schema(t)) for t in tables_spec}
-        checkpoints = store.read("checkpoints", prev, CHECKPOINT_SCHEMA)
-
-    cols = ["seq", "doc", "document_type", "routed_type", "time_status", "event_ts", "stage", "parse_status"]
+    served = Served(store, spec, document_type, initial_tables or {}, initial_checkpoints)
+    tables, before = spec.tables_for(document_type), store.last_committed(before=version)
+
+    cols = ["seq", "doc", "document_type", "routed_type", "time_status", "event_times", "stage", "parse_status"]
     docs = materialize(D.prepare_documents(spread(messages), spec).select(*cols))
-    admitted = store.write(admit(docs, spec, checkpoints, rule), "admitted", version)
+    admitted = store.write(admit(docs, spec, served.checkpoints(before), rule), "admitted", version)
 
-    own = docs.where(F.col("routed_type") == document_type).join(admitted.select("seq"), "seq", "left_semi")
-    adm_docs = materialize(own.select("seq", "doc", "event_ts"))
+    own = docs.where(F.col("routed_type") == document_type).select("seq", "doc")
+    adm_docs = materialize(own.join(admitted.select("seq", "event_ts"), "seq"))
 
     shredded = S.shred_document_tables(adm_docs, spec, document_type, materialize=materialize)
     # Materialised: it feeds the row count, the reference check, the merge and the rejects,
     # and re-deriving it four times costs more than one write.
-    checked = in_parallel(spark, lambda t: materialize(T.validate(shredded[t.name], t)), tables_spec)
-    validated = {t.name: rows for t, rows in zip(tables_spec, checked)}
+    checked = in_parallel(spark, lambda t: materialize(T.validate(shredded[t.name], t)), tables)
 
-    order = [t.name for t in tables_spec]
-    after: dict[str, DataFrame] = {}
+    stored = {t.name: served.cells(t, before) for t in tables}
+    # tables later in the write order count as they were before the batch
+    parents, written = dict(stored), {}
+    validated = {t.name: rows for t, rows in zip(tables, checked)}
     rejects = [message_rejects(docs), *map(schema_rejects, checked)]
 
-    def upsert(t: TableSpec) -> tuple[DataFrame, DataFrame]:
-        # tables later in the write order count as they were before the batch
-        parents = before | {name: after[name] for name in order[:order.index(t.name)] if name in after}
+    def append(t: TableSpec) -> tuple[DataFrame, DataFrame]:
         valid, orphans = T.check_references(T.passing(validated[t.name]), spec, t, parents)
-        return store.write(T.merge_upsert(before[t.name], valid, t), t.name, version), orphans
+        cells = T.merge_cells(T.cells(valid, t, 0 if newest_first else version), t)
+        return store.write(cells, t.name, version), orphans
 
-    for level in write_levels(spec, tables_spec):
-        for t, (table, orphans) in zip(level, in_parallel(spark, upsert, level)):
-            after[t.name] = table
+    for level in write_levels(spec, tables):
+        for t, (cells, orphans) in zip(level, in_parallel(spark, append, level)):
+            written[t.name] = cells
             rejects.append(reference_rejects(orphans, t.parent_table))
+        parents |= {t.name: stored[t.name].unionByName(written[t.name]) for t in level}
 
-    counts = [validated[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name in order]
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows") for t, rows in zip(tables, checked)]
     rej, _ = in_parallel(spark, lambda part: store.write(reduce(DataFrame.unionByName, part[1]), part[0], version),
                          [("rejects", rejects), ("shredded_rows", counts)])
-    if stop_after_tables:
-        return IngestResult(version, after, rej, checkpoints, admitted, order, store)
-    cps = store.write(G.checkpoint_advance(checkpoints, admitted.select("entity_name", "event_ts")), "checkpoints", version)
-    store.commit(version)
-    return IngestResult(version, after, rej, cps, admitted, order, store)
+    if not stop_after_tables:
+        newest = admitted.groupBy("entity_name").agg(F.max("event_ts").alias("last_timestamp"))
+        store.write(newest, "checkpoints", version)
+        store.commit(version)
+    after = {t.name: T.current_rows(parents[t.name], t) for t in tables}
+    return IngestResult(version, after, rej, served.checkpoints(version), admitted, store, stored, written)
 
 
 def seq_batches(messages: DataFrame, n: int) -> DataFrame:

@@ -16,7 +16,7 @@ from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.plans import common as C
 from shredline.plans import inputs as I
-from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, ingest_batch, numbered_changes, seq_batches
+from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, Served, ingest_batch, numbered_changes, seq_batches
 from shredline.session import materialize, new_run_dir
 from shredline.sources.store import TableStore, read_if_present
 from shredline.spec import MappingSpec
@@ -132,7 +132,8 @@ def sink_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, document_type: str,
                 store: TableStore, batches: int, initial_tables: dict | None = None,
-                initial_checkpoints: DataFrame | None = None, interrupt: set[int] | None = None) -> IngestResult:
+                initial_checkpoints: DataFrame | None = None, interrupt: set[int] | None = None,
+                newest_first: bool = False) -> IngestResult:
     """Ingests ``messages`` as ``batches`` consecutive batches by seq rank, each from
     the state the previous one committed.
 
@@ -160,16 +161,16 @@ def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, doc
         crash = b in interrupt
         result = ingest_batch(spark, part, spec, document_type, store, version=b,
                               initial_tables=initial_tables, initial_checkpoints=initial_checkpoints,
-                              stop_after_tables=crash)
+                              stop_after_tables=crash, newest_first=newest_first)
         if crash:
             interrupt.discard(b)
             continue  # restart: the store shows b uncommitted, so b is redone
         b += 1
     if result is None:
         last = store.last_committed()
-        tables = {t.name: store.read(t.name, last) for t in spec.tables_for(document_type)}
-        result = IngestResult(last, tables, store.read("rejects", last), store.read("checkpoints", last),
-                              store.read("admitted", last), store=store)
+        served = Served(store, spec, document_type, initial_tables or {}, initial_checkpoints)
+        result = IngestResult(last, served.tables(last), store.read("rejects", last), served.checkpoints(last),
+                              store.read("admitted", last), store)
     return result
 
 
@@ -217,14 +218,15 @@ def delete_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     the rows deleted and remaining."""
     spec = I.mapping(spark, data_dir)
     result = customer_run(spark, data_dir)
-    store = result.store
+    store, tables = result.store, {name: materialize(rows) for name, rows in result.tables.items()}
     deletes = I.table(spark, data_dir, "customer_deletes")
-    remaining, deleted, rejected = T.cascade_delete(result.tables, spec, "Customers", deletes, "customer_id")
+    remaining, deleted, rejected = T.cascade_delete(tables, spec, "Customers", deletes, "customer_id")
     version = result.version + 1
+    # deletes do not reopen the gate
+    store.rebase({t.name: T.cells(remaining[t.name], t) for t in spec.tables_for(I.CUSTOMER)} | {"checkpoints": result.checkpoints}, version)
     summary, changes = [], []
     for t in spec.tables_for(I.CUSTOMER):
-        kept = store.write(remaining[t.name], t.name, version)
-        gone = deleted[t.name]
+        kept, gone = remaining[t.name], deleted[t.name]
         erased = gone.select(*t.key_columns, F.lit("DELETE").alias("mod_type"),
                              *[F.lit(None).alias(c) for c in t.column_names if c not in t.key_columns])
         changes.append(T.change_records(erased, t, F.current_timestamp()))
@@ -235,7 +237,6 @@ def delete_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
         ).select(F.lit(t.name).alias("table_name"), "rows_deleted", "rows_remaining"))
     feed = store.write(numbered_changes(reduce(DataFrame.unionByName, changes), version), "change_feed", version)
     store.write(rejected, "delete_rejects", version)
-    store.write(result.checkpoints, "checkpoints", version)  # deletes do not reopen the gate
     store.commit(version)
     return feed, reduce(DataFrame.unionByName, summary)
 
@@ -249,11 +250,9 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net INSERT/UPDATE/DELETE per Accounts key between the stored Accounts and the
     table after customer ingestion; the changes are also published as change
     records into the run's change feed."""
-    spec = I.mapping(spark, data_dir)
+    t = I.mapping(spark, data_dir).table("Accounts")
     result = customer_run(spark, data_dir)
-    t = spec.table("Accounts")
-    before = I.table(spark, data_dir, "stored_accounts").select(*t.column_names).dropDuplicates(list(t.key_columns))
-    diff = materialize(T.diff_rows(before, result.tables["Accounts"], t))
-    store = result.store
-    store.write(numbered_changes(T.change_records(diff, t, F.current_timestamp()), result.version), "change_feed", result.version)
-    return diff.select("customer_id", "account_id", "mod_type", "status", "start_date", "balance", "last_payment_date")
+    changes = materialize(T.merged_changes(result.stored[t.name], result.written[t.name], t))
+    records = T.change_records(changes, t, F.current_timestamp())
+    result.store.write(numbered_changes(records, result.version), "change_feed", result.version)
+    return changes.select("customer_id", "account_id", "mod_type", "status", "start_date", "balance", "last_payment_date")

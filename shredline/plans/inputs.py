@@ -22,6 +22,7 @@ DELETES_SCHEMA = "customer_id string, requested_at timestamp, reason string"
 DECLARED = {
     "customer_messages": MESSAGE_SCHEMA,
     "product_messages": MESSAGE_SCHEMA,
+    "relayed_product_messages": MESSAGE_SCHEMA,
     "change_records": CHANGE_RECORD_SCHEMA,
     "gate_checkpoints": CHECKPOINT_SCHEMA,
     "stored_accounts": ACCOUNTS_SCHEMA,

@@ -1,11 +1,12 @@
-"""Versioned Parquet snapshots of target tables, gate checkpoints and rejects.
-
-Batch ``n`` reads the state of the newest committed batch before ``n``, writes every
-table it maintains to ``<root>/<table>/v=<n>`` (overwriting any partial attempt),
-then writes the checkpoints and finally a commit row. A batch that crashed before
-its commit row is invisible and is simply redone, which makes every batch
-replayable. This is the plain-Parquet fallback; a table format with ``MERGE``
-would update in place instead of rewriting snapshots.
+"""Versioned Parquet tables: what each batch wrote, and now and then a full copy.
+
+Batch ``n`` appends only its own rows, as ``<root>/<table>/v=<n>`` (overwriting any partial
+attempt), so a small batch into a large table is a small write. A table is all rows up to a
+version together; readers pick what counts among them. After its tables a batch writes its
+checkpoints, and finally a commit row. A batch that crashed before its commit row is invisible
+and is simply redone, which makes every batch replayable. A full copy (``rebase``) replaces
+everything before it, for quick reads and for deletes. A table format with ``MERGE`` would do
+this itself.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-COMMITS = "_commits"
+COMMITS, BASES = "_commits", "_bases"
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
@@ -43,37 +44,60 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(table, version))
         return self.spark.read.schema(df.schema).parquet(self.path(table, version))
 
-    def read(self, table: str, version: int, schema: str | None = None) -> DataFrame:
+    def read(self, table: str, version: int, schema: str | StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table, version))
 
+    def rows(self, table: str, initial: DataFrame, version: int | None) -> DataFrame:
+        """All rows that make up a table after batch ``version`` (None: before the first one):
+        the newest full copy, or ``initial`` if there is none, and what came later."""
+        if version is None:
+            return initial
+        base = self._newest(BASES, version)
+        first = initial if base is None else self.read(f"{table}.base", base, initial.schema)
+        later = read_if_present(self.spark, f"{self.root}/{table}", initial.schema)
+        if later is None:
+            return first
+        return first.unionByName(later.where(F.col("v").between(-1 if base is None else base + 1, version)).drop("v"))
+
+    def rebase(self, tables: dict[str, DataFrame], version: int) -> None:
+        """Writes full copies of tables as they are after batch ``version``. They count from the
+        moment that the last one is complete."""
+        for table, rows in tables.items():
+            self.write(rows, f"{table}.base", version)
+        self._record(BASES, version)
+
     def commit(self, version: int) -> None:
         """Marks batch ``version`` complete; written after all of its tables."""
-        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{COMMITS}"
-        )
+        self._record(COMMITS, version)
 
     def committed(self) -> list[int]:
         """All committed batch versions, ascending."""
-        c = self._commits()
+        c = self._versions(COMMITS)
         return [] if c is None else sorted(int(r["version"]) for r in c.distinct().collect())
 
-    def _commits(self) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.root}/{COMMITS}", "version bigint")
+    def last_committed(self, before: int | None = None) -> int | None:
+        """Newest committed batch (below ``before`` when given), or None."""
+        return self._newest(COMMITS, None if before is None else before - 1)
 
     def read_all(self, table: str, versions: list[int]) -> DataFrame | None:
-        """Union of one table's snapshots at several versions (e.g. per-batch outputs)."""
+        """Union of what several batches wrote to a table."""
         paths = [self.path(table, v) for v in versions]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def last_committed(self, before: int | None = None) -> int | None:
-        """Newest committed batch (below ``before`` when given), or None."""
-        c = self._commits()
-        if c is None:
+    def _record(self, log: str, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(f"{self.root}/{log}")
+
+    def _versions(self, log: str) -> DataFrame | None:
+        return read_if_present(self.spark, f"{self.root}/{log}", "version bigint")
+
+    def _newest(self, log: str, at_most: int | None) -> int | None:
+        versions = self._versions(log)
+        if versions is None:
             return None
-        if before is not None:
-            c = c.where(F.col("version") < before)
-        row = c.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        if at_most is not None:
+            versions = versions.where(F.col("version") <= at_most)
+        newest = versions.agg(F.max("version")).first()[0]
+        return None if newest is None else int(newest)

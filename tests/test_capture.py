@@ -20,18 +20,21 @@ def _frame(spark, rows, schema):
 
 
 def test_captured_changes_replay_to_the_same_tables(spark):
+    owner, item = SPEC.table("Owners"), SPEC.table("Items")
     owners = "owner_id string, name string"
     before = _frame(spark, [("a", "A"), ("b", "B"), ("c", "C")], owners)
-    after = _frame(spark, [("a", "A"), ("b", None), ("d", "D")], owners)
+    batch = _frame(spark, [("a", "A"), ("b", "Bo"), ("d", "D")], owners)
     items = _frame(spark, [("a", 1.5), ("b", 2e9)], "owner_id string, size double").selectExpr("owner_id", "date'2026-01-02' day", "size")
-    result = IngestResult(3, {"Owners": after, "Items": items}, after, after, after)
-    records = numbered_changes(capture.captured({"Owners": before}, result, SPEC), 3)
+    result = IngestResult(3, {}, batch, batch, batch, stored={"Owners": T.cells(before, owner), "Items": T.cells(items.limit(0), item)},
+                          written={"Owners": T.cells(batch, owner, 3), "Items": T.cells(items, item, 3)})
+    erased = T.change_records(T.diff_rows(before, before.where("owner_id <> 'c'"), owner), owner, "2026-01-03")
+    records = numbered_changes(capture.captured(result, SPEC).union(erased), 3)
     ids = [r.record_id for r in records.collect()]
     assert sorted(ids) == [(3 << 40) + i for i in range(5)]
     logs = capture.export(records, SPEC, new_run_dir(spark, "capture-test"))
     rows = {(r.log_name, r.mod_type, r.owner_id, r.name, str(r.day), r.size) for r in capture.all_logs(logs, list(SPEC.tables)).collect()}
     assert rows == {
-        ("owners_changes", "UPDATE", "b", None, "None", None), ("owners_changes", "DELETE", "c", None, "None", None),
+        ("owners_changes", "UPDATE", "b", "Bo", "None", None), ("owners_changes", "DELETE", "c", None, "None", None),
         ("owners_changes", "INSERT", "d", "D", "None", None),
         ("items_changes", "INSERT", "a", None, "2026-01-02", 1.5), ("items_changes", "INSERT", "b", None, "2026-01-02", 2e9)}
     replayed = cdc.replay_log(logs["items_changes"], SPEC.table("Items"))

@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shredline.plans.ingest import ingest_batch
+from shredline.operators import tables as T
+from shredline.plans.ingest import Served, ingest_batch
 from shredline.plans.ingestion import run_batches
 from shredline.sources.store import TableStore
 from shredline.spec import MappingSpec
@@ -79,3 +80,29 @@ def test_seq_batches_follow_the_rank_rule(spark):
         for rank, s in enumerate(seqs):
             want = max(b for b in range(n) if (b * total) // n <= rank)
             assert got[s] == want
+
+
+def test_a_batch_writes_only_its_own_rows(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
+    stored = spark.createDataFrame([(f"c{i}", "Kept") for i in range(50)], "cid string, name string")
+    day = lambda n, cid, name: {"document_type": "P", "created_at": f"2026-01-0{n}T00:00:00Z", "cid": cid, "info": {"name": name}}
+    run = lambda version, *docs: ingest_batch(spark, _msgs(spark, docs), SPEC, "P", store, version, initial_tables={"Cust": stored})
+    run(0, day(1, "c1", "One"), day(1, "new", None))
+    result = run(1, day(2, "c1", None), day(2, "c2", "Two"))
+    assert sorted(r.cid for r in store.read("Cust", 1).collect()) == ["c1", "c2"]
+    table = {r.cid: r.name for r in result.tables["Cust"].collect()}
+    assert table == {f"c{i}": "Kept" for i in range(50)} | {"c1": "One", "c2": "Two", "new": None}
+    served = Served(store, SPEC, "P", {"Cust": stored})
+    assert {r.cid: r.name for r in served.table("Cust", 0).collect()} == table | {"c2": "Kept"}
+    served.rebase(1)
+    assert {r.cid: r.name for r in Served(store, SPEC, "P").table("Cust", 1).collect()} == table
+    assert sorted(served.checkpoints(1).collect()) == sorted(result.checkpoints.collect())
+
+
+def test_changes_are_captured_while_merging(spark):
+    table = SPEC.table("Cust")
+    cells = lambda rows, batch: T.cells(spark.createDataFrame(rows, "cid string, name string"), table, batch)
+    stored = cells([("a", "A"), ("b", "B"), ("c", None), ("d", "D")], -1).union(cells([("b", "Bo")], 0))
+    batch = cells([("a", "A"), ("b", "Bea"), ("c", "C"), ("e", None), ("d", None)], 1)
+    got = {tuple(r) for r in T.merged_changes(stored, batch, table).collect()}
+    assert got == {("b", "UPDATE", "Bea"), ("c", "UPDATE", "C"), ("e", "INSERT", None)}

@@ -15,6 +15,12 @@ def test_a_table_is_written_after_the_earlier_tables_it_refers_to(spark, small_d
     assert all(at[t.name] > at[t.parent_table] for t in tables if t.parent_table)
 
 
+def test_a_table_without_a_parent_keeps_its_place(spark, small_dir):
+    spec = inputs.mapping(spark, small_dir)
+    levels = [[t.name for t in level] for level in write_levels(spec, spec.tables_for(inputs.PRODUCT))]
+    assert levels == [["ProductsProfile"], ["ProductFeatures"], ["Manufacturers"]]
+
+
 def test_parallel_jobs_answer_in_order(spark):
     assert in_parallel(spark, lambda n: spark.range(n).count(), [3, 0, 5]) == [3, 0, 5]
     assert in_parallel(spark, lambda n: n, []) == []
