@@ -13,8 +13,9 @@ from shredline.functions import variant as V
 from shredline.operators import documents as D
 from shredline.plans import common as C
 from shredline.plans import inputs as I
+from shredline.plans.ingest import message_rejects, write_rejects
 from shredline.session import spread
-
+from shredline.spec import EVENT_TIME_FIELD
 
 CONTROL_SPLIT_SQL = r"""
 SELECT seq,
@@ -28,8 +29,12 @@ FROM customer_messages
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted customer documents: ``seq, document_type, created_at`` (root strings)."""
-    return D.parse_documents(spread(I.table(spark, data_dir, "customer_messages"))).drop("doc")
+    """Accepted customer documents: ``seq, document_type, created_at`` (root strings). Messages
+    that are neither documents nor control messages go to rejects."""
+    docs, _ = C.prepared(spark, data_dir)
+    write_rejects(message_rejects(docs).where(F.col("stage") == "parse"), "parse-documents")
+    return docs.where(F.col("parse_status") == D.DOCUMENT).select(
+        "seq", "document_type", V.as_string(V.child(F.col("doc"), EVENT_TIME_FIELD)).alias("created_at"))
 
 
 def split_control_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +43,11 @@ def split_control_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_document_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer-topic documents whose type has enabled tables, with their primary id."""
-    spec = I.mapping(spark, data_dir)
-    docs = D.parse_documents(spread(I.table(spark, data_dir, "customer_messages")))
-    return D.route_document_type(docs, spec)
+    """Customer-topic documents whose type has enabled tables, with their primary id. Documents
+    of other types go to rejects."""
+    docs, spec = C.prepared(spark, data_dir)
+    write_rejects(message_rejects(docs).where(F.col("stage") == "route"), "route-documents")
+    return D.route_document_type(docs.where(F.col("parse_status") == D.DOCUMENT), spec)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

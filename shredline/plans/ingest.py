@@ -27,7 +27,7 @@ from shredline.operators import documents as D
 from shredline.operators import gate as G
 from shredline.operators import shred as S
 from shredline.operators import tables as T
-from shredline.session import configure, in_parallel, materialize, spread
+from shredline.session import configure, in_parallel, materialize, new_run_dir, spread
 from shredline.sources.store import TableStore
 from shredline.spec import MappingSpec, TableSpec, empty_table
 
@@ -128,6 +128,11 @@ def reference_rejects(orphans: DataFrame, parent: str | None) -> DataFrame:
                           F.lit(f"missing parent row in {parent}").alias("reason"))
 
 
+def write_rejects(rejects: DataFrame, job: str) -> None:
+    """Keeps what a job dropped, with stage and reason, in a run folder of its own."""
+    rejects.write.parquet(f"{new_run_dir(rejects.sparkSession, job)}/rejects")
+
+
 def write_levels(spec: MappingSpec, tables: list[TableSpec]) -> list[list[TableSpec]]:
     """Tables in write order, cut into levels that can be written at once: a table comes in a
     later level than the earlier tables it refers to, and one without a parent after all
