@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shredline.llm.bpe import bound_batches
 from shredline.llm.words import pieces, word_hashes, word_spans
 from shredline.session import materialize
 
@@ -106,11 +107,12 @@ def _without(texts: pa.Array, lines: pa.Array) -> pa.Array:
 
 def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
     """``docs`` with the columns __lines (deleted line numbers or null) and __text."""
+    bound_batches(docs.sparkSession)
     id_, key = _document_key()
     marks = repeated_lines(docs.select("doc_id", "text"), min_words).select(
         F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("lines").alias("__lines"))
     without = F.arrow_udf(_without, "string")
-    return (docs.withColumns({"__id": id_, "__key": key}).join(marks.hint("shuffle_hash"), ["__id", "__key"], "left")
+    return (docs.withColumns({"__id": id_, "__key": key}).join(marks, ["__id", "__key"], "left")
             .withColumn("__text", without("text", "__lines")))
 
 

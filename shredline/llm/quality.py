@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shredline.llm.bpe import bound_batches
 from shredline.llm.labelled import fold, training_sample
 from shredline.llm.words import gram_hashes, pieces, word_hashes, word_spans
 
@@ -175,7 +176,9 @@ def quality_score(model: AttentionModel | float, text):
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """``docs`` without those whose quality score is under ``keep_from``."""
+    """``docs`` without those whose quality score is under ``keep_from``. Null texts are scored
+    as empty ones."""
+    bound_batches(docs.sparkSession)
     return docs.where(quality_score(train(docs, labels), F.col("text")) >= keep_from)
 
 

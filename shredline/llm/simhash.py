@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shredline.llm.bpe import bound_batches
 from shredline.llm.components import link_components
 from shredline.llm.words import text_bytes
 from shredline.session import materialize
@@ -189,10 +190,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
 
     Rows that share a doc_id are one document and stay together; rows without a doc_id stay
     only where no row of their group has one."""
-    groups = _named_groups(docs.select(fingerprint(F.col("text"), shingle).alias("fp"), "doc_id"), radius)
-    marked = docs.withColumn("__fp", fingerprint(F.col("text"), shingle))
-    groups = groups.select(F.col("fp").alias("__fp"), F.col("component_id").alias("__first"))
-    return marked.join(groups, "__fp").where(F.col("doc_id").eqNullSafe(F.col("__first"))).select(*docs.columns)
+    bound_batches(docs.sparkSession)
+    key = F.xxhash64("doc_id", "text")
+    # fingerprints cost far more than hashes: each text gets its own once
+    prints = materialize(docs.select(key.alias("__key"), "doc_id", fingerprint(F.col("text"), shingle).alias("fp")))
+    kept = prints.join(_named_groups(prints, radius), "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("__key").distinct()
+    return docs.withColumn("__key", key).join(kept, "__key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

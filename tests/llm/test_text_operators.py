@@ -212,3 +212,12 @@ def test_line_dedup_deletes_whole_runs(spark):
     suffixes.repeated_passages, rules.text_statistics])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    same = " ".join(f"w{i}" for i in range(60))
+    rows = [(4, same), (2, same), (2, same), (None, same), (7, OTHER), (8, None), (5, ""), (None, "alone " * 9)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, fp int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == [(0, "alone " * 9), (2, same), (2, same), (5, ""), (7, OTHER)]
