@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ Item, Result = TypeVar("Item"), TypeVar("Result")
 
 JOBS_AT_ONCE = 8
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 REQUIRED_CONF = {
     # Event times are instants; dates of instants are taken in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -89,16 +93,54 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shredline-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_writers: list[str] = []
+"""For every stage being written, how ``SHUFFLE_CLEANUP`` was set before the first of them."""
+_writers_lock = threading.Lock()
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside delete their shuffle files when they end, not when the driver next collects
+    garbage. For writes that run once: running the same DataFrame again would shuffle anew."""
+    with _writers_lock:
+        _writers.append(_writers[0] if _writers else spark.conf.get(SHUFFLE_CLEANUP, "false"))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            before = _writers.pop()
+            if not _writers:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _write_stage(df: DataFrame, partition_by: str | None = None) -> tuple[str, DataFrame]:
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/shredline-stages/{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    with _shuffles_deleted(spark):
+        writer.parquet(path)
+    return path, spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Computes ``df`` once into a Parquet table in the shared folder and reads it
     back. This cuts lineage (later stages neither recompute nor re-plan it) and,
     unlike a cache, survives the loss of the executors that computed it. With
     ``partition_by``, filters on that column read only the matching files."""
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/shredline-stages/{uuid.uuid4().hex}"
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_stage(df, partition_by)[1]
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for a stage that only the block needs: its files are deleted at the end.
+    What the block passes on has to be materialised itself."""
+    path, rows = _write_stage(df)
+    try:
+        yield rows
+    finally:
+        made = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
