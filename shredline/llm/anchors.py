@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shredline.llm.words import fits, gram_hashes, pieces, sliding, word_hashes, word_spans
-from shredline.session import materialize
+from shredline.session import materialize, materialized
 
 #: Stands for a missing doc_id, which so comes after all others.
 LAST_ID = (1 << 63) - 1
@@ -50,6 +50,6 @@ def shared_anchors(texts: DataFrame, span: int, gram: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[first].view(np.int64)), pa.array(keys[doc[first]]), pa.array(ids[doc[first]])], ["anchor", "key", "id"])
 
-    found = materialize(texts.mapInArrow(run, "anchor long, key long, id long"))
-    shared = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    return materialize(found.select("anchor", "key").join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
+    with materialized(texts.mapInArrow(run, "anchor long, key long, id long")) as found:
+        shared = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+        return materialize(found.select("anchor", "key").join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shredline.llm.anchors import keyed, shared_anchors, window_anchors
 from shredline.llm.fm_index import FmIndex, window_intervals
 from shredline.llm.words import pieces, run_hashes, word_hashes, word_spans
-from shredline.session import materialize
+from shredline.session import materialize, materialized
 
 WINDOW = 13
 GRAM = 5
@@ -109,13 +109,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     document with a smaller doc_id. ``key`` is that of ``anchors.keyed``."""
     texts = keyed(docs)
     wanted = shared_anchors(texts, WINDOW, GRAM)
-    stretches = materialize(texts.join(wanted.hint("shuffle_hash"), "key").select("key", "id", "text", "anchors").mapInArrow(_stretches, STRETCH))
-    distinct = stretches.groupBy("anchor", "content").agg(F.min("id").alias("first_id"), F.first("words").alias("words"))
-    firsts = materialize(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _search_shard, "anchor long, content long, firsts array<long>"))
-    later = stretches.select("anchor", "content", "id", "key", "start").join(firsts, ["anchor", "content"]).select(
-        "key", F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("id"), F.col("start") + i)), lambda w: w.isNotNull()).alias("windows"))
-    return later.where(F.size("windows") > 0).groupBy("key").agg(F.flatten(F.collect_set("windows")).alias("windows"))
+    cut = texts.join(wanted.hint("shuffle_hash"), "key").select("key", "id", "text", "anchors").mapInArrow(_stretches, STRETCH)
+    with materialized(cut) as stretches:
+        distinct = stretches.groupBy("anchor", "content").agg(F.min("id").alias("first_id"), F.first("words").alias("words"))
+        searched = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+            _search_shard, "anchor long, content long, firsts array<long>")
+        with materialized(searched) as firsts:
+            later = stretches.select("anchor", "content", "id", "key", "start").join(firsts, ["anchor", "content"]).select(
+                "key", F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("id"), F.col("start") + i)), lambda w: w.isNotNull()).alias("windows"))
+            return materialize(later.where(F.size("windows") > 0).groupBy("key").agg(F.flatten(F.collect_set("windows")).alias("windows")))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
