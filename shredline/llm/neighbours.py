@@ -50,14 +50,16 @@ class Tree:
                 node[rows] = parent * BRANCHES + np.argmin(_distance(vectors[rows], children[parent]), axis=1)
         return node
 
-    def best_first(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves in best-bin-first order."""
+    def best_first(self, query: np.ndarray, visits: int, sizes: dict[int, int] | None = None, wanted: int = 0) -> list[int]:
+        """The first ``visits`` leaves in best-bin-first order, and more of them until they hold
+        ``wanted`` vectors. ``sizes``: vectors in each leaf."""
         found: list[int] = []
-        queue = [(0.0, 0, 0)]  # (minus nearness, level, node)
-        while queue and len(found) < visits:
+        queue, held = [(0.0, 0, 0)], 0  # (minus nearness, level, node)
+        while queue and (len(found) < visits or held < wanted):
             _, level, node = heapq.heappop(queue)
             if level == len(self.levels):
                 found.append(node)
+                held += sizes.get(node, 0) if sizes else 0
                 continue
             first = node * BRANCHES
             for j, near in enumerate((self.levels[level][first:first + BRANCHES] @ query).tolist()):
@@ -150,7 +152,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = NEIGHBOURS,
     filed = materialize(usable.withColumn("leaf", leaf_of("embedding")))
     visits = _calibrated_visits(filed, tree, order, k, recall)
 
-    leaves = F.arrow_udf(lambda v: pa.array([tree.best_first(q, visits) for q in _matrix(v)], pa.list_(pa.int64())), "array<long>")
+    sizes = dict(filed.groupBy("leaf").agg(F.countDistinct("vec_id")).collect())
+    # one more than k: a query's own vector may be among them
+    leaves = F.arrow_udf(lambda v: pa.array([tree.best_first(q, visits, sizes, k + 1) for q in _matrix(v)], pa.list_(pa.int64())), "array<long>")
     asked = materialize(filed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), leaves("embedding").alias("leaves")))
     points, queries = in_blocks(filed, asked)
 

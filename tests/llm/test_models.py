@@ -1,6 +1,7 @@
 """Learned operators: held-out accuracy on invented rows, and recall of the vector search."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shredline.llm import neighbours, quality, toxicity
@@ -58,6 +59,14 @@ def test_neighbours_recall_and_ties(spark):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 19, 21])
+def test_small_tables_give_all_neighbours(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 6)).tolist()
+    table = spark.createDataFrame([*enumerate(vectors), (0, vectors[0])], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.lit(True), 20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == ({i: min(20, n - 1) for i in range(n)} if n > 1 else {})
+
+
 def test_leaves_are_searched_in_bounded_groups(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 100)
     filed = spark.range(500).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"), F.lit(7).cast("long").alias("leaf"))
