@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shredline.functions import values as X
+from shredline.session import materialize
 from shredline.spec import MappingSpec, TableSpec, spark_type
 
 FAILURE_SCHEMA = "table_name string, seq bigint, pos int, column_name string, failure string"
@@ -318,36 +319,54 @@ def change_records(diff: DataFrame, table: TableSpec, commit_ts) -> DataFrame:
 # ---------------------------------------------------------------- cascade delete
 
 
+def rejected_deletes(tables: dict[str, DataFrame], scope: list[TableSpec], requests: DataFrame, key: str) -> DataFrame:
+    """Requests ``key, reason`` that must not be carried out: a row that stays refers (by a
+    non-cascading reference) to a row that the request would delete.
+
+    The rows of a rejected request stay as well, and what they refer to has to stay with them.
+    So rejections are followed from request to request until no new one is found. Rows meet
+    by the values they refer to, never in pairs, however many share one value."""
+    links = [(t, c, *c.references.split(".", 1)) for t in scope for c in t.columns if c.references]
+    links = [link for link in links if link[0].name in tables and link[2] in tables]
+    none = requests.select(key, F.lit(None).cast("string").alias("reason")).limit(0)
+    if not links:
+        return none
+    refers, referred = [], []
+    for t, c, parent, column in links:
+        name = F.lit(f"{t.name}.{c.name}").alias("link")
+        refers.append(tables[t.name].where(F.col(c.name).isNotNull()).select(key, name, F.col(c.name).cast("string").alias("value")))
+        referred.append(tables[parent].join(requests, key, "left_semi").where(F.col(column).isNotNull()).select(
+            key, name, F.col(column).cast("string").alias("value")))
+    refers = reduce(DataFrame.unionByName, refers).distinct()
+    doomed = materialize(reduce(DataFrame.unionByName, referred).distinct())
+    requested = materialize(refers.join(requests, key, "left_semi"))
+
+    def broken(values: DataFrame) -> DataFrame:
+        held = doomed.join(values.select("link", "value").distinct(), ["link", "value"], "left_semi")
+        return held.groupBy(key).agg(F.concat(F.lit("referenced by "), F.min("link")).alias("reason"))
+
+    new = materialize(broken(refers.join(requests, key, "left_anti")))
+    rejected = new
+    while not new.isEmpty():
+        new = materialize(broken(requested.join(new, key, "left_semi")).join(rejected, key, "left_anti"))
+        rejected = rejected.unionByName(new)
+    return rejected
+
+
 def cascade_delete(
     tables: dict[str, DataFrame], spec: MappingSpec, root: str, deletes: DataFrame, key: str
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
     """Deletes the requested ``key`` values from ``root`` and every table below it.
 
     Child keys start with the root key, so each descendant is filtered with one
-    anti-join on ``key``; no recursion over rows is needed. A delete that would leave
-    a surviving row pointing (by a non-cascading reference) at a deleted row is
-    rejected as a whole. Returns (remaining tables, deleted rows per table, rejected
-    requests ``key, reason``).
+    anti-join on ``key``; no recursion over rows is needed. A request that would leave a row
+    pointing at a deleted one is rejected as a whole (see ``rejected_deletes``). Returns
+    (remaining tables, deleted rows per table, rejected requests ``key, reason``).
     """
     scope = [spec.table(root)] + spec.descendants(root)
     names = [t.name for t in scope if t.name in tables]
     req = deletes.select(key).where(F.col(key).isNotNull()).distinct()
-    rejected = req.limit(0).withColumn("reason", F.lit(None).cast("string"))
-    for t in scope:
-        for c in t.columns:
-            if not c.references:
-                continue
-            ptable, pcol = c.references.split(".", 1)
-            if ptable not in tables or t.name not in tables:
-                continue
-            doomed_parent = tables[ptable].join(req, key, "left_semi").select(
-                F.col(key).alias("_owner"), F.col(pcol).alias("_ref"))
-            surviving_child = tables[t.name].join(req, key, "left_anti").where(F.col(c.name).isNotNull())
-            broken = surviving_child.join(doomed_parent, surviving_child[c.name] == doomed_parent["_ref"], "inner")
-            rejected = rejected.unionByName(
-                broken.select(F.col("_owner").alias(key)).distinct().withColumn(
-                    "reason", F.lit(f"referenced by {t.name}.{c.name}"))
-            )
+    rejected = rejected_deletes(tables, scope, req, key)
     effective = req.join(rejected.select(key), key, "left_anti")
     remaining, deleted = {}, {}
     for name, df in tables.items():

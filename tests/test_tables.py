@@ -75,6 +75,21 @@ def test_cascade_delete_removes_children(spark):
     assert rejected.count() == 0
 
 
+def test_rejected_deletes_keep_what_their_rows_refer_to(spark):
+    tables = {
+        "P": spark.createDataFrame([(k, "at-" + k, None) for k in "suvwxyz"], "k string, a string, b string"),
+        # s stays and needs x; so x stays, and with it y, and with y z. u and v only need each other.
+        "C": spark.createDataFrame([("s", "1", "at-x"), ("x", "1", "at-y"), ("y", "1", "at-z"), ("u", "1", "at-v"), ("v", "1", "at-u"),
+                                    ("w", "1", "at-w"), ("w", "2", "at-x")], "k string, c string, r string"),
+    }
+    deletes = spark.createDataFrame([(k,) for k in "uvwxyz"] + [(None,)], "k string")
+    remaining, deleted, rejected = T.cascade_delete(tables, SPEC, "P", deletes, "k")
+    assert {tuple(r) for r in rejected.collect()} == {(k, "referenced by C.r") for k in "xyz"}
+    assert {r.k for r in deleted["P"].collect()} == {r.k for r in deleted["C"].collect()} == set("uvw")
+    held = {r.a for r in remaining["P"].collect()}
+    assert all(r.r in held for r in remaining["C"].collect())
+
+
 def test_order_mutations_blocked_rank_equals_window(spark):
     rows = []
     for seq in range(60):
