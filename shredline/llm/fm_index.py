@@ -28,7 +28,8 @@ class FmIndex:
     """Index of a sequence of symbols. Patterns are searched backwards, many at once.
 
     ``span`` is the match length of interest: ``widen`` turns the interval of a match into
-    that of its first ``span`` symbols."""
+    that of its first ``span`` symbols. Suffixes are sorted by a few more symbols than that, and
+    no further: the interval of a pattern does not depend on the order inside it."""
 
     def __init__(self, symbols: np.ndarray, span: int):
         n = len(symbols)
@@ -46,7 +47,7 @@ class FmIndex:
             rank[self.order] = new
             length *= 2
             parts[length] = rank
-            if new[-1] == n - 1 or length >= n:
+            if new[-1] == n - 1 or length > span:
                 break
         # intervals of equal first `span` symbols: ranks of two overlapping halves agree
         half = max(p for p in parts if p <= span)
@@ -57,7 +58,7 @@ class FmIndex:
         self.group = np.repeat(np.arange(len(first)), np.diff(np.append(first, n)))
         self.group_start = np.append(first, n)
         # wavelet matrix over the symbols that precede the sorted suffixes
-        column = text[self.order - 1]
+        column = text.astype(np.int32)[self.order - 1]
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(self.names)))])
         self.levels: list[tuple[int, RankBits, int]] = []
         self.base = np.zeros(len(self.names), np.int64)

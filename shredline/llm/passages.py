@@ -29,8 +29,8 @@ from shredline.session import materialize, materialized
 
 WINDOW = 13
 GRAM = 5
-#: Words that one index holds, apart from the last shard key's.
-INDEX_WORDS = 1_000_000
+#: Words that one index holds, apart from the last shard key's. Its arrays then fit a core's cache.
+INDEX_WORDS = 200_000
 
 STRETCH = "anchor long, content long, words binary, id long, key long, start int"
 
