@@ -18,6 +18,8 @@ from shredline.session import materialize
 from shredline.spec import MappingSpec, TableSpec, spark_type
 
 FAILURE_SCHEMA = "table_name string, seq bigint, pos int, column_name string, failure string"
+FAILURES = "array<struct<column_name:string,failure:string>>"
+TYPED_PREFIX = "_typed_"
 
 
 # ---------------------------------------------------------------- validation
@@ -31,7 +33,7 @@ def _failure(table: TableSpec, col) -> Column | None:
         conds.append((t.isNull(), "null"))
     dt = col.data_type.upper()
     if dt != "STRING":
-        conds.append((t.isNotNull() & X.convert(t, dt).isNull(), "type"))
+        conds.append((t.isNotNull() & F.col(TYPED_PREFIX + col.name).isNull(), "type"))
     elif col.max_length is not None:
         conds.append((F.char_length(t) > F.lit(int(col.max_length)), "length"))
     if not conds:
@@ -39,7 +41,8 @@ def _failure(table: TableSpec, col) -> Column | None:
     expr = None
     for cond, name in conds:
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return F.when(expr.isNotNull(), F.struct(F.lit(col.name).alias("column_name"), expr.alias("failure")))
+    failure = F.struct(F.lit(col.name).alias("column_name"), expr.alias("failure"))
+    return F.when(expr.isNotNull(), F.array(failure)).otherwise(F.array().cast(FAILURES))
 
 
 def validate(rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -51,14 +54,11 @@ def validate(rows: DataFrame, table: TableSpec) -> DataFrame:
     Columns are replaced by their typed values.
     """
     checks = [f for f in (_failure(table, c) for c in table.columns) if f is not None]
-    failures = (
-        F.filter(F.array(*checks), lambda x: x.isNotNull())
-        if checks
-        else F.array().cast("array<struct<column_name:string,failure:string>>")
-    )
+    # Joined lists, not one filtered list: what a lambda function filters is not compiled.
+    failures = F.concat(*checks) if checks else F.array().cast(FAILURES)
     meta = [c for c in rows.columns if c not in table.column_names]
-    typed = [X.convert(F.col(c.name), c.data_type).cast(spark_type(c.data_type)).alias(c.name) for c in table.columns]
-    return rows.select(*meta, *typed, failures.alias("failures"))
+    typed = {TYPED_PREFIX + c.name: X.convert(F.col(c.name), c.data_type).cast(spark_type(c.data_type)) for c in table.columns}
+    return rows.withColumns(typed).select(*meta, *[F.col(TYPED_PREFIX + c).alias(c) for c in table.column_names], failures.alias("failures"))
 
 
 def schema_failures(validated: DataFrame) -> DataFrame:
