@@ -24,7 +24,7 @@ def _routed_customer_docs(spark: SparkSession, data_dir: str):
 
 
 def _admitted_customer_docs(spark: SparkSession, data_dir: str, with_checkpoints: bool = True):
-    docs, spec = C.prepared(spark, data_dir)
+    docs, spec = C.prepared(spark, data_dir, gated=True)
     admitted = C.admitted_newer(spark, data_dir, docs, spec, with_checkpoints)
     return C.admitted_documents(docs, admitted, I.CUSTOMER), spec
 
