@@ -25,15 +25,14 @@ TYPED_PREFIX = "_typed_"
 # ---------------------------------------------------------------- validation
 
 
-def _failure(table: TableSpec, col) -> Column | None:
-    t = F.col(col.name)
+def _failure(table: TableSpec, col, t: Column, typed: Column) -> Column | None:
     is_key = col.is_key or col.name in table.key_columns
     conds = []
     if is_key:
         conds.append((t.isNull(), "null"))
     dt = col.data_type.upper()
     if dt != "STRING":
-        conds.append((t.isNotNull() & F.col(TYPED_PREFIX + col.name).isNull(), "type"))
+        conds.append((t.isNotNull() & typed.isNull(), "type"))
     elif col.max_length is not None:
         conds.append((F.char_length(t) > F.lit(int(col.max_length)), "length"))
     if not conds:
@@ -53,7 +52,7 @@ def validate(rows: DataFrame, table: TableSpec) -> DataFrame:
     numeric, BIGINT not integral) or 'length' (more characters than allowed).
     Columns are replaced by their typed values.
     """
-    checks = [f for f in (_failure(table, c) for c in table.columns) if f is not None]
+    checks = [f for f in (_failure(table, c, F.col(c.name), F.col(TYPED_PREFIX + c.name)) for c in table.columns) if f is not None]
     # Joined lists, not one filtered list: what a lambda function filters is not compiled.
     failures = F.concat(*checks) if checks else F.array().cast(FAILURES)
     meta = [c for c in rows.columns if c not in table.column_names]
@@ -61,6 +60,23 @@ def validate(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.withColumns(typed).select(*meta, *[F.col(TYPED_PREFIX + c).alias(c) for c in table.column_names], failures.alias("failures"))
 
 
+def validate_flat(wide: DataFrame, tables: list[TableSpec]) -> DataFrame:
+    """``validate`` for the tables that ``shred_flat_tables`` puts side by side, in one pass. Each
+    table's struct gets typed values and ``failures``, and is NULL where the row is empty."""
+    typed = {f"{TYPED_PREFIX}{t.name}_{c.name}": X.convert(F.col(t.name)[c.name], c.data_type).cast(spark_type(c.data_type))
+             for t in tables for c in t.columns if c.data_type.upper() != "STRING"}
+    checked = []
+    for t in tables:
+        texts = {c.name: F.col(t.name)[c.name] for c in t.columns}
+        values = {name: F.col(key) if (key := f"{TYPED_PREFIX}{t.name}_{name}") in typed else text for name, text in texts.items()}
+        checks = [f for c in t.columns if (f := _failure(t, c, texts[c.name], values[c.name])) is not None]
+        failures = F.concat(*checks) if checks else F.array().cast(FAILURES)
+        row = F.struct(*[v.alias(name) for name, v in values.items()], failures.alias("failures"))
+        business = [texts[c.name] for c in t.mapped_columns]
+        checked.append((F.when(F.coalesce(*business).isNotNull(), row) if business else row).alias(t.name))
+    return wide.withColumns(typed).select("seq", "pos", "event_ts", *checked)
+
+
 def schema_failures(validated: DataFrame) -> DataFrame:
     """One row per failing column: ``table_name, seq, pos, column_name, failure``."""
     return validated.select(

@@ -16,8 +16,8 @@ from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.plans import common as C
 from shredline.plans import inputs as I
-from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, Served, ingest_batch, numbered_changes, seq_batches
-from shredline.session import materialize, new_run_dir
+from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, Served, ingest_batch, numbered_changes, parse_messages, seq_batches
+from shredline.session import configure, materialize, new_run_dir, spread
 from shredline.sources.store import TableStore, read_if_present
 from shredline.spec import MappingSpec
 
@@ -142,13 +142,16 @@ def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, doc
     that stop after their table writes and before checkpoints, as a crash there
     would; the run then restarts and redoes them.
     """
-    # Cut once and store partitioned by batch, so each batch reads only its own part. A
-    # restarted run reuses the cut only if its first attempt marked it complete.
+    # Parsing needs no state: all messages are parsed at once, cut, and stored partitioned by batch,
+    # so each batch reads only its own part. A restarted run reuses the cut only if its first
+    # attempt marked it complete.
+    configure(spark)
+    parsed = parse_messages(spread(messages), spec)
     cut_path, done_path = f"{store.root}/_input", f"{store.root}/_input_complete"
     if read_if_present(spark, done_path, "batches int") is None:
-        seq_batches(messages, batches).write.mode("overwrite").partitionBy("batch").parquet(cut_path)
+        seq_batches(materialize(parsed), batches).write.mode("overwrite").partitionBy("batch").parquet(cut_path)
         spark.createDataFrame([(batches,)], "batches int").write.mode("overwrite").parquet(done_path)
-    cut = spark.read.schema(StructType([*messages.schema.fields, StructField("batch", IntegerType())])).parquet(cut_path)
+    cut = spark.read.schema(StructType([*parsed.schema.fields, StructField("batch", IntegerType())])).parquet(cut_path)
     interrupt = set(interrupt or ())
     result = None
     b = 0

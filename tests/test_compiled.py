@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shredline.functions import variant as V
 from shredline.operators import documents as D
 from shredline.operators import gate as G
+from shredline.operators import shred as S
 from shredline.operators import tables as T
+from shredline.plans.ingest import check_tables
 from shredline.session import materialize
 from shredline.spec import MappingSpec
 
@@ -50,3 +52,19 @@ def test_stages_keep_documents_whole(spark):
     docs = materialize(spark.range(3).select(F.parse_json(F.lit('{"a": 1, "b": "x"}')).alias("doc")))
     schema = pq.ParquetFile(docs.inputFiles()[0].removeprefix("file://")).schema
     assert "typed_value" not in str(schema)
+
+
+def test_tables_of_one_row_a_document_are_checked_in_one_pass(spark):
+    spec = MappingSpec.from_dict({"tables": [
+        {"name": name, "document_type": "Person", "write_order": i, "primary_key": "id", "key_columns": ["id"],
+         "fields": [{"name": "id", "path": "key", "max_length": 3}, {"name": value, "path": value, "type": kind}]}
+        for i, (name, value, kind) in enumerate([("People", "age", "BIGINT"), ("Births", "born", "DATE")])]})
+    bodies = ['{"key": "abcd", "age": "x", "born": "2026-02-30"}', '{"key": 5, "age": 7.0, "born": " 2026-02-28 "}', '{"key": "c"}']
+    docs = spark.createDataFrame(list(enumerate(bodies)), "seq bigint, body string").select(
+        "seq", F.parse_json("body").alias("doc"), F.lit("2026-03-01").cast("timestamp").alias("event_ts"))
+    checked = check_tables(docs, spec, "Person")
+    assert checked["People"].inputFiles() == checked["Births"].inputFiles()
+    for t in spec.tables_for("Person"):
+        alone = T.validate(S.drop_empty_rows(S.shred_table(docs, t), t), t)
+        assert checked[t.name].columns == alone.columns
+        assert sorted(map(str, checked[t.name].collect())) == sorted(map(str, alone.collect()))

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from shredline.operators import documents
 from shredline.plans import ingestion, shredding
 from shredline.plans import inputs as I
 from shredline.sources.store import TableStore
@@ -79,3 +80,14 @@ def test_a_mapping_needs_table_keys():
     with pytest.raises(ValueError, match="key_columns"):
         MappingSpec.from_dict({"tables": [{"name": "Accounts", "document_type": "D", "primary_key": "customer_id",
                                            "fields": {"customer_id": "customer_id"}}]})
+
+
+def test_batches_are_parsed_together(spark, topic, tmp_path, monkeypatch):
+    parsed = []
+    prepare = documents.prepare_documents
+    monkeypatch.setattr(documents, "prepare_documents", lambda messages, spec: parsed.append(1) or prepare(messages, spec))
+    result = ingestion.run_batches(
+        spark, I.table(spark, topic, "customer_messages"), I.mapping(spark, topic), I.CUSTOMER, TableStore(spark, str(tmp_path / "store")), 2,
+        initial_tables={"Accounts": I.table(spark, topic, "stored_accounts")}, initial_checkpoints=I.table(spark, topic, "gate_checkpoints"))
+    assert len(parsed) == 1
+    assert accounts(result.tables["Accounts"]) == EXPECTED
