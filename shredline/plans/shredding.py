@@ -13,7 +13,7 @@ from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.plans import common as C
 from shredline.plans import inputs as I
-from shredline.plans.ingest import schema_rejects, write_rejects
+from shredline.plans.ingest import check_tables, schema_rejects, write_rejects
 from shredline.session import materialize, new_run_dir
 from shredline.sources.store import TableStore
 
@@ -71,8 +71,8 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing column of the customer tables' shredded rows, with its failure. Rows with
     a failure go to rejects."""
     docs, spec = _routed_customer_docs(spark, data_dir)
-    checked = [T.validate(rows, spec.table(name)).where(F.size("failures") > 0).select("table_name", "seq", "pos", "failures")
-               for name, rows in S.shred_document_tables(docs, spec, I.CUSTOMER, materialize).items()]
+    checked = [rows.where(F.size("failures") > 0).select("table_name", "seq", "pos", "failures")
+               for rows in check_tables(docs, spec, I.CUSTOMER).values()]
     failing = materialize(reduce(DataFrame.unionByName, checked))
     write_rejects(schema_rejects(failing), "enforce-schema")
     return T.schema_failures(failing)
