@@ -39,7 +39,7 @@ def column_value(table: TableSpec, col, v: Column) -> Column:
     return out
 
 
-def shred_table(docs: DataFrame, table: TableSpec, flag_generated: bool = False) -> DataFrame:
+def shred_table(docs: DataFrame, table: TableSpec, flag_generated: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of one table from documents ``(seq, doc, event_ts)``.
 
     A non-repeated table gives one row per document (``pos`` 0). A repeated table
@@ -48,14 +48,15 @@ def shred_table(docs: DataFrame, table: TableSpec, flag_generated: bool = False)
     fall back to the document root for keys the element lacks.
     Output: ``table_name, seq, pos, event_ts`` and the table's columns as text;
     with ``flag_generated``, also ``generated``: the id columns that got a surrogate.
+    ``keep`` names columns of ``docs`` that rows take over.
     """
     if table.is_repeated:
-        d = V.resolve_paths(docs.select("seq", "doc", "event_ts"),
+        d = V.resolve_paths(docs.select("seq", "doc", "event_ts", *keep),
                             [("_base", table.repeated_path, V.ROOT_FALLBACK, None)])
-        d = d.select("seq", "doc", "event_ts", F.posexplode(V.elements(F.col("_base"))).alias("pos", "_ctx"))
+        d = d.select("seq", "doc", "event_ts", *keep, F.posexplode(V.elements(F.col("_base"))).alias("pos", "_ctx"))
         ctx = "_ctx"
     else:
-        d = docs.select("seq", "doc", "event_ts", F.lit(0).alias("pos"))
+        d = docs.select("seq", "doc", "event_ts", *keep, F.lit(0).alias("pos"))
         ctx = None
     mapped = [c for c in table.columns if c.mapped]
     d = V.resolve_paths(d, [(f"_c{i}", c.path, V.ROOT_FALLBACK, ctx) for i, c in enumerate(mapped)])
@@ -71,25 +72,26 @@ def shred_table(docs: DataFrame, table: TableSpec, flag_generated: bool = False)
         "seq",
         F.col("pos").cast("int").alias("pos"),
         "event_ts",
+        *keep,
         *cols,
         *extra,
     )
 
 
-def shred_flat_tables(docs: DataFrame, tables: list[TableSpec]) -> DataFrame:
+def shred_flat_tables(docs: DataFrame, tables: list[TableSpec], keep: tuple[str, ...] = ()) -> DataFrame:
     """All non-repeated tables of a document type in one pass: one row per document
     with ``seq, pos, event_ts`` and one struct column per table holding its columns.
 
     Each distinct path is resolved once however many tables map it (an id such as
     ``customer_id`` feeds most tables), and the documents are read once instead of
-    once per table. ``flat_rows`` then gives one table's rows.
+    once per table. ``flat_rows`` then gives one table's rows. ``keep`` is as in ``shred_table``.
     """
     flat = [t for t in tables if not t.is_repeated]
     uniq: dict[str, str] = {}
     for t in flat:
         for c in t.mapped_columns:
             uniq.setdefault(c.path, f"_u{len(uniq)}")
-    d = docs.select("seq", "doc", "event_ts", F.lit(0).alias("pos"))
+    d = docs.select("seq", "doc", "event_ts", *keep, F.lit(0).alias("pos"))
     d = V.resolve_paths(d, [(name, path, V.ROOT_FALLBACK, None) for path, name in uniq.items()])
     # Normalise each distinct value once (id rule and/or value rule) in its own
     # projection; the per-table structs below then only pick, default or generate.
@@ -117,7 +119,7 @@ def shred_flat_tables(docs: DataFrame, tables: list[TableSpec]) -> DataFrame:
                 v = F.col(uniq[c.path] + "_val")
                 fields.append((X.required_default(v, c.default) if c.required else v).alias(c.name))
         structs.append(F.struct(*fields).alias(t.name))
-    return d.select("seq", F.col("pos").cast("int").alias("pos"), "event_ts", *structs)
+    return d.select("seq", F.col("pos").cast("int").alias("pos"), "event_ts", *keep, *structs)
 
 
 def flat_rows(wide: DataFrame, table: TableSpec) -> DataFrame:

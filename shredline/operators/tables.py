@@ -74,7 +74,8 @@ def validate_flat(wide: DataFrame, tables: list[TableSpec]) -> DataFrame:
         row = F.struct(*[v.alias(name) for name, v in values.items()], failures.alias("failures"))
         business = [texts[c.name] for c in t.mapped_columns]
         checked.append((F.when(F.coalesce(*business).isNotNull(), row) if business else row).alias(t.name))
-    return wide.withColumns(typed).select("seq", "pos", "event_ts", *checked)
+    names = {t.name for t in tables}
+    return wide.withColumns(typed).select(*[c for c in wide.columns if c not in names], *checked)
 
 
 def schema_failures(validated: DataFrame) -> DataFrame:

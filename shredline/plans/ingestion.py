@@ -16,13 +16,15 @@ from shredline.operators import shred as S
 from shredline.operators import tables as T
 from shredline.plans import common as C
 from shredline.plans import inputs as I
-from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, Served, ingest_batch, numbered_changes, parse_messages, seq_batches
-from shredline.session import configure, materialize, new_run_dir, spread
+from shredline.plans.ingest import FALLTHROUGH, NEWER_ONLY, IngestResult, Served, checked_rows, ingest_batch, numbered_changes, parse_messages, seq_batches, table_groups
+from shredline.session import configure, in_parallel, materialize, new_run_dir, spread
 from shredline.sources.store import TableStore, read_if_present
-from shredline.spec import MappingSpec
+from shredline.spec import MappingSpec, TableSpec
 
 ACCOUNT_COLUMNS = ["customer_id", "account_id", "status", "start_date", "balance", "last_payment_date"]
 BATCHES = 10
+INPUT_BATCH = "input_batch"
+"""Batch of stored messages and rows, a name that no table column should have."""
 
 
 def customer_run(spark: SparkSession, data_dir: str, rule: str = NEWER_ONLY) -> IngestResult:
@@ -142,16 +144,28 @@ def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, doc
     that stop after their table writes and before checkpoints, as a crash there
     would; the run then restarts and redoes them.
     """
-    # Parsing needs no state: all messages are parsed at once, cut, and stored partitioned by batch,
-    # so each batch reads only its own part. A restarted run reuses the cut only if its first
-    # attempt marked it complete.
+    # Parsing and shredding need no state: all messages are parsed, cut and shredded at once, and
+    # stored partitioned by batch, so each batch reads only its own part. A restarted run reuses
+    # these parts only if its first attempt marked them complete.
     configure(spark)
     parsed = parse_messages(spread(messages), spec)
     cut_path, done_path = f"{store.root}/_input", f"{store.root}/_input_complete"
-    if read_if_present(spark, done_path, "batches int") is None:
-        seq_batches(materialize(parsed), batches).write.mode("overwrite").partitionBy("batch").parquet(cut_path)
+    complete = read_if_present(spark, done_path, "batches int") is not None
+    if not complete:
+        seq_batches(materialize(parsed), batches).withColumnRenamed("batch", INPUT_BATCH).write.mode("overwrite").partitionBy(INPUT_BATCH).parquet(cut_path)
+    cut = spark.read.schema(StructType([*parsed.schema.fields, StructField(INPUT_BATCH, IntegerType())])).parquet(cut_path)
+    docs = cut.where(F.col("stage").isNull() & (F.col("routed_type") == document_type)).select(
+        "seq", "doc", F.lit(None).cast("timestamp").alias("event_ts"), INPUT_BATCH)
+
+    def shred(part: tuple[int, list[TableSpec]]) -> DataFrame:
+        rows, path = checked_rows(docs, part[1], keep=(INPUT_BATCH,)), f"{store.root}/_input_rows{part[0]}"
+        if not complete:
+            rows.write.mode("overwrite").partitionBy(INPUT_BATCH).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    shredded = in_parallel(spark, shred, enumerate(table_groups(spec, document_type)))
+    if not complete:
         spark.createDataFrame([(batches,)], "batches int").write.mode("overwrite").parquet(done_path)
-    cut = spark.read.schema(StructType([*parsed.schema.fields, StructField("batch", IntegerType())])).parquet(cut_path)
     interrupt = set(interrupt or ())
     result = None
     b = 0
@@ -160,11 +174,11 @@ def run_batches(spark: SparkSession, messages: DataFrame, spec: MappingSpec, doc
         if last is not None and b <= last:
             b = last + 1
             continue
-        part = cut.where(F.col("batch") == b).drop("batch")
+        part, *checked = [rows.where(F.col(INPUT_BATCH) == b).drop(INPUT_BATCH) for rows in (cut, *shredded)]
         crash = b in interrupt
         result = ingest_batch(spark, part, spec, document_type, store, version=b,
                               initial_tables=initial_tables, initial_checkpoints=initial_checkpoints,
-                              stop_after_tables=crash, newest_first=newest_first)
+                              stop_after_tables=crash, newest_first=newest_first, checked=checked)
         if crash:
             interrupt.discard(b)
             continue  # restart: the store shows b uncommitted, so b is redone

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from shredline.operators import documents
+from shredline.operators import shred as shredder
 from shredline.plans import ingestion, shredding
 from shredline.plans import inputs as I
 from shredline.sources.store import TableStore
@@ -91,3 +92,14 @@ def test_batches_are_parsed_together(spark, topic, tmp_path, monkeypatch):
         initial_tables={"Accounts": I.table(spark, topic, "stored_accounts")}, initial_checkpoints=I.table(spark, topic, "gate_checkpoints"))
     assert len(parsed) == 1
     assert accounts(result.tables["Accounts"]) == EXPECTED
+
+
+def test_batches_are_shredded_together(spark, topic, tmp_path, monkeypatch):
+    flat = []
+    shred = shredder.shred_flat_tables
+    monkeypatch.setattr(shredder, "shred_flat_tables", lambda docs, *args: flat.append(1) or shred(docs, *args))
+    result = ingestion.run_batches(
+        spark, I.table(spark, topic, "customer_messages"), I.mapping(spark, topic), I.CUSTOMER, TableStore(spark, str(tmp_path / "store")), 2,
+        initial_tables={"Accounts": I.table(spark, topic, "stored_accounts")}, initial_checkpoints=I.table(spark, topic, "gate_checkpoints"))
+    assert len(flat) == 1
+    assert accounts(result.tables["Accounts"]) == EXPECTED
